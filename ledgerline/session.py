@@ -55,3 +55,21 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(tables_dir)
     )
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def ship_by_value(module) -> None:
+    """Send a module's functions to Python workers by value inside each task.
+
+    Modules whose functions run on executors (``mapInArrow``, pandas UDFs)
+    call this once, so executors do not need the package installed.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
