@@ -1,27 +1,48 @@
-"""Strict decoding of JSON text against a declared schema.
-
-Text is parsed once into a VARIANT; each declared field is then taken only if
-its JSON type matches the declared type (strings for strings, numbers for
-doubles, booleans for booleans, objects for structs).  A missing field, a JSON
-null or a value of the wrong JSON type gives NULL while the other fields keep
-their values; unknown fields are ignored.  The same checks also tell *why* a
-record is unusable, for quarantine.
+"""Strict decoding of JSON against a declared schema.
+
+JSON text is parsed once with ``from_json`` into a struct whose fields are
+VARIANTs (one per declared top-level field, plus a corrupt-record column that
+tells non-objects and invalid JSON apart).  Each declared field is then taken
+only if its JSON type matches the declared type: strings for strings, numbers
+for doubles, booleans for booleans, objects for structs.  A missing field, a
+JSON null or a value of the wrong JSON type gives NULL while the other fields
+keep their values; unknown fields are ignored.  The same per-field types also
+tell *why* a record is unusable, for quarantine.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+CORRUPT = "_corrupt_record"
+
+Getter = Callable[[str], Column]
 
 
 def parse(text: Column) -> Column:
-    """JSON text to VARIANT; NULL when the text is not valid JSON."""
+    """JSON text to one VARIANT; NULL when the text is not valid JSON."""
     return F.try_parse_json(text)
 
 
+def object_fields(text: Column, schema: T.StructType) -> Column:
+    """A struct with one VARIANT per declared field and ``_corrupt_record``.
+
+    ``_corrupt_record`` holds the text when it is not a JSON object (invalid
+    JSON, an array, a scalar); the struct is NULL when the text is NULL.
+    """
+    ddl = ", ".join(f"`{f.name}`: variant" for f in schema.fields) + f", `{CORRUPT}`: string"
+    return F.from_json(text, f"struct<{ddl}>", {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+
+
+def parsed_is_object(parsed: Column) -> Column:
+    return F.coalesce(parsed.isNotNull() & parsed.getField(CORRUPT).isNull(), F.lit(False))
+
+
 def json_type(v: Column) -> Column:
     """Type name of a VARIANT value (STRING, BIGINT, OBJECT<...>, VOID for null)."""
     return F.schema_of_variant(v)
@@ -54,34 +75,38 @@ def _type_ok(kind: Column, data_type: T.DataType) -> Column:
 
 
 def typed_value(v: Column, data_type: T.DataType) -> Column:
-    """The VARIANT value as ``data_type`` when its JSON type matches, else NULL."""
-    kind = json_type(v)
+    """A VARIANT value as ``data_type`` when its JSON type matches, else NULL."""
     if isinstance(data_type, T.StructType):
-        return F.when(_type_ok(kind, data_type), decode_object(v, data_type))
-    return F.when(_type_ok(kind, data_type), F.try_variant_get(v, "$", data_type.simpleString()))
+        return decode_object(v, data_type)
+    return F.when(_type_ok(json_type(v), data_type), F.try_variant_get(v, "$", data_type.simpleString()))
 
 
-def decode_object(v: Column, schema: T.StructType) -> Column:
-    """A VARIANT object decoded field by field into a struct of ``schema``.
+def decode_fields(get: Getter, schema: T.StructType, finish: dict[str, Callable[[Column], Column]] | None = None) -> Column:
+    """A struct of ``schema`` whose field ``name`` is decoded from the VARIANT ``get(name)``."""
+    finish = finish or {}
+    out = []
+    for f in schema.fields:
+        val = typed_value(get(f.name), f.dataType)
+        if f.name in finish:
+            val = finish[f.name](val)
+        out.append(val.alias(f.name))
+    return F.struct(*out)
 
-    NULL when ``v`` is not an object.
-    """
-    fields = [typed_value(field(v, f.name), f.dataType).alias(f.name) for f in schema.fields]
-    return F.when(is_object(v), F.struct(*fields))
+
+def decode_object(v: Column, schema: T.StructType, finish=None) -> Column:
+    """A VARIANT object decoded into a struct of ``schema``; NULL when ``v`` is not an object."""
+    return F.when(is_object(v), decode_fields(lambda n: field(v, n), schema, finish))
 
 
-def first_bad_field(v: Column, schema: T.StructType) -> Column:
-    """Whether some declared field of object ``v`` holds a non-null value of the wrong JSON type."""
-    checks = []
+def has_bad_type(get: Getter, schema: T.StructType) -> Column:
+    """Whether some declared field holds a non-null value of the wrong JSON type (nested too)."""
+    out = F.lit(False)
     for f in schema.fields:
-        fv = field(v, f.name)
+        fv = get(f.name)
         kind = json_type(fv)
-        wrong = fv.isNotNull() & (kind != "VOID") & ~_type_ok(kind, f.dataType)
+        wrong = F.coalesce(fv.isNotNull() & (kind != "VOID") & ~_type_ok(kind, f.dataType), F.lit(False))
         if isinstance(f.dataType, T.StructType):
-            nested_bad = F.when(kind.startswith("OBJECT"), first_bad_field(fv, f.dataType))
-            wrong = wrong | F.coalesce(nested_bad, F.lit(False))
-        checks.append(F.coalesce(wrong, F.lit(False)))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out | c
+            nested = has_bad_type(lambda n, fv=fv: field(fv, n), f.dataType)
+            wrong = wrong | F.coalesce(kind.startswith("OBJECT") & nested, F.lit(False))
+        out = out | wrong
     return out

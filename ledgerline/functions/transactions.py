@@ -1,4 +1,4 @@
-"""Decoding one transaction from a parsed JSON value."""
+"""Decoding one transaction from JSON."""
 
 from __future__ import annotations
 
@@ -9,18 +9,22 @@ from ..schemas import RAW_TRANSACTION
 from . import jsonvalue as J
 from .money import to_money
 
+_FINISH = {"amount": to_money}
+
 
 def decode_transaction(v: Column) -> Column:
-    """A VARIANT object as a nested transaction struct, amount decimal(18,2) half up.
-
-    Missing or wrong-typed fields are NULL; NULL when ``v`` is not an object.
-    """
-    raw = J.decode_object(v, RAW_TRANSACTION)
-    fields = [
-        (to_money(raw.getField(f.name)) if f.name == "amount" else raw.getField(f.name)).alias(f.name)
-        for f in RAW_TRANSACTION.fields
-    ]
-    return F.when(raw.isNotNull(), F.struct(*fields))
+    """A VARIANT object as a nested transaction, amount decimal(18,2) half up; NULL when not an object."""
+    return J.decode_object(v, RAW_TRANSACTION, _FINISH)
+
+
+def parse_transaction(text: Column) -> Column:
+    """JSON text parsed for :func:`decode_parsed` (one pass over the text)."""
+    return J.object_fields(text, RAW_TRANSACTION)
+
+
+def decode_parsed(parsed: Column) -> Column:
+    """A transaction from :func:`parse_transaction` output; NULL when the text was not an object."""
+    return F.when(J.parsed_is_object(parsed), J.decode_fields(lambda n: parsed.getField(n), RAW_TRANSACTION, _FINISH))
 
 
 def expand_transaction(struct_col: str) -> list[Column]:

@@ -122,8 +122,9 @@ def evolve_table_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = f"{base}/lake"
     register_lake(spark, tables_dir, base, database, TABLE)
     wider = T.StructType(list(RAW_TRANSACTION.fields) + [T.StructField(c, T.StringType()) for c in EXTRA_FIELDS])
-    msgs = M.parsed_messages(read_table(spark, tables_dir, "txn_messages")).where(J.is_object(F.col("_v")))
-    gen2 = msgs.select(J.decode_object(F.col("_v"), wider).alias("_t")).select(
+    msgs = M.parsed_messages(read_table(spark, tables_dir, "txn_messages")).where(F.col("_obj"))
+    parsed = J.object_fields(M.utf8_text(F.col("value")), wider)
+    gen2 = msgs.select(J.decode_fields(lambda n: parsed.getField(n), wider).alias("_t")).select(
         *[(to_money(F.col("_t.amount")) if c == "amount" else F.col(f"_t.{c}")).alias(c) for c in RAW_TRANSACTION.fieldNames()],
         *[F.col(f"_t.{c}").alias(c) for c in EXTRA_FIELDS],
     )
@@ -177,10 +178,14 @@ def encode_messages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bad_messages_job(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Clean rows and quarantine written separately; returns the quarantine."""
     out = output_path or work_location(spark, "quarantine")
-    clean, bad = M.quarantine_bad_messages(read_table(spark, tables_dir, "txn_messages"))
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    checked = M.validate_messages(read_table(spark, tables_dir, "txn_messages"))
+    # One pass over the topic: every checked message lands once, split by outcome.
+    checked.withColumn("_outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")).write.mode(
+        "overwrite"
+    ).partitionBy("_outcome").parquet(f"{out}/checked")
+    staged = spark.read.parquet(f"{out}/checked")
+    M.clean_rows(staged.where(F.col("_outcome") == "clean")).write.mode("overwrite").parquet(f"{out}/clean")
+    return M.quarantine_rows(staged.where(F.col("_outcome") == "quarantine"))
 
 
 def sample_first_table(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
