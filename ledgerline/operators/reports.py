@@ -173,3 +173,90 @@ def product_stats(flat: DataFrame) -> DataFrame:
         mean_2dp(F.col("_total"), F.col("units_sold")).alias("avg_sale_price"),
         "units_sold",
     )
+
+
+# ---- DuckDB reference SQL over the stored tables (used to test the reports) -------------
+
+# Flat rows: amount through its shortest decimal text, rounded half up to 2 places.
+FLAT_TRANSACTIONS_SQL = """
+SELECT transaction_id, customer_id, product,
+       CAST(round(TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) AS amount,
+       "timestamp", store_id, payment_method,
+       metadata.region AS region, metadata.channel AS channel, metadata.promotion_applied AS promotion_applied
+FROM txn_records
+"""
+
+# Half-up mean to 2 places in exact integer arithmetic (for non-negative sums).
+_MEAN_2DP = "CAST((2 * CAST(sum(amount) * 100 AS HUGEINT) + count(amount)) // (2 * count(amount)) AS DOUBLE) / 100"
+
+REVENUE_BY_REGION_SQL = f"""
+WITH flat AS ({FLAT_TRANSACTIONS_SQL})
+SELECT region, count(*) AS transactions, CAST(sum(amount) AS DECIMAL(28,2)) AS total_revenue,
+       CASE WHEN count(amount) > 0 THEN {_MEAN_2DP} END AS avg_transaction
+FROM flat GROUP BY region ORDER BY total_revenue DESC NULLS LAST, region ASC NULLS LAST
+"""
+
+PRODUCT_BY_CHANNEL_SQL = f"""
+WITH flat AS ({FLAT_TRANSACTIONS_SQL})
+SELECT product, channel, count(*) AS transactions, CAST(sum(amount) AS DECIMAL(28,2)) AS revenue
+FROM flat GROUP BY product, channel
+"""
+
+PROMOTION_IMPACT_SQL = f"""
+WITH flat AS ({FLAT_TRANSACTIONS_SQL})
+SELECT promotion_applied, count(*) AS transactions,
+       CASE WHEN count(amount) > 0 THEN {_MEAN_2DP} END AS avg_amount,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS total_revenue
+FROM flat GROUP BY promotion_applied
+"""
+
+TOP_STORES_SQL = f"""
+WITH flat AS ({FLAT_TRANSACTIONS_SQL})
+SELECT store_id, count(*) AS transactions, CAST(sum(amount) AS DECIMAL(28,2)) AS revenue
+FROM flat GROUP BY store_id ORDER BY revenue DESC NULLS LAST, store_id ASC NULLS LAST LIMIT 10
+"""
+
+VALUE_COUNTS_SQL = f"""
+WITH flat AS ({FLAT_TRANSACTIONS_SQL})
+SELECT 'product' AS dimension, product AS value, count(*) AS n FROM flat GROUP BY product
+UNION ALL
+SELECT 'region' AS dimension, region AS value, count(*) AS n FROM flat GROUP BY region
+"""
+
+ROW_COUNT_SQL = "SELECT count(*) AS n FROM txn_records"
+
+SUMMARY_STATS_SQL = f"""
+WITH flat AS ({FLAT_TRANSACTIONS_SQL})
+SELECT CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total_amount,
+       CAST(sum(amount) AS DOUBLE) / count(amount) AS avg_amount,
+       count(*) AS "count", min(amount) AS min_amount, max(amount) AS max_amount
+FROM flat
+"""
+
+PRODUCT_STATS_SQL = f"""
+WITH flat AS ({FLAT_TRANSACTIONS_SQL})
+SELECT product, CAST(sum(amount) AS DECIMAL(28,2)) AS total_revenue,
+       CASE WHEN count(amount) > 0 THEN {_MEAN_2DP} END AS avg_sale_price,
+       count(amount) AS units_sold
+FROM flat GROUP BY product
+"""
+
+# Event date: ISO-8601 text (date, optional T or space and time, optional Z or offset) in UTC.
+EVENT_DATE_SQL = r"""
+CASE WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?')
+     THEN CAST(timezone('UTC', TRY_CAST(
+          CASE WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2}') THEN "timestamp" || 'T00:00:00+00:00'
+               WHEN regexp_matches("timestamp", '(Z|[+-]\d{2}:\d{2})$') THEN "timestamp"
+               ELSE "timestamp" || '+00:00' END AS TIMESTAMPTZ)) AS DATE)
+END
+"""
+
+DAILY_SUMMARY_SQL = f"""
+WITH flat AS ({FLAT_TRANSACTIONS_SQL}),
+dated AS (SELECT *, {EVENT_DATE_SQL} AS transaction_date FROM flat)
+SELECT transaction_date, region, product, count(*) AS transaction_count,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS daily_revenue,
+       CAST(sum(amount) AS DOUBLE) / count(amount) AS avg_transaction_value,
+       count(*) FILTER (WHERE promotion_applied) AS promo_transactions
+FROM dated GROUP BY transaction_date, region, product
+"""
