@@ -158,3 +158,14 @@ def validate_tool_requests_report(spark: SparkSession, tables_dir: str) -> DataF
     from ..session import read_table
 
     return query_tool.validate_tool_requests(read_table(spark, tables_dir, "tool_requests"))
+
+
+def answer_tool_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One JSON answer per valid logged tool call, computed in bulk."""
+    from ..operators.tool_answers import answer_tool_requests
+    from ..session import read_table
+
+    return answer_tool_requests(
+        read_table(spark, tables_dir, "tool_requests"), flat_records(spark, tables_dir),
+        read_table(spark, tables_dir, "doc_vectors"),
+    )

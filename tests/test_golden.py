@@ -114,3 +114,29 @@ def test_dirty_timestamps(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(utc_date(event_time(F.col("t")))).collect()]
     assert got == [date(2025, 9, 11), date(2025, 1, 7), None, None, None, None, date(2025, 4, 15)]
+
+
+def test_tool_answers_match_single_calls(spark, flat):
+    import json
+
+    from ledgerline.operators.tool_answers import answer_tool_requests
+    from ledgerline.schemas import STORE_ROW
+
+    # Made-up assistant tool calls for the test.
+    calls = [
+        (1, "s", "query_transactions", json.dumps({"query_type": "top_n", "limit": 3}), None),
+        (2, "s", "analyze_trends", json.dumps({"metric": "revenue", "dimension": "product"}), None),
+        (3, "s", "query_transactions", json.dumps({"query_type": "aggregate", "filters": {"region": "West"}}), None),
+        (4, "s", "query_transactions", json.dumps({"aggregation": "median"}), None),
+        (5, "s", "query_transactions", json.dumps({"group_by": ["store"], "aggregation": "mean",
+                                                   "filters": {"min_amount": 500}}), None),
+    ]
+    req = spark.createDataFrame(calls, "request_id bigint, session_id string, tool string, arguments string, requested_at timestamp")
+    store = spark.createDataFrame([], STORE_ROW)
+    got = {r["request_id"]: r for r in answer_tool_requests(req, flat, store).collect()}
+    assert [x["transaction_id"] for x in json.loads(got[1]["result_json"])] == ["TXN-00000006", "TXN-00000007", "TXN-00000005"]
+    assert {x["value"]: x["metric_value"] for x in json.loads(got[2]["result_json"])}["iPhone 15"] == 1799.99
+    assert json.loads(got[3]["result_json"])["count"] == 3
+    assert got[4]["status"] == "unknown_aggregation" and got[4]["result_json"] is None
+    by_store = {x["keys"]["store_id"]: x["amount"] for x in json.loads(got[5]["result_json"])}
+    assert by_store == {"STORE-101": 500.0, "STORE-102": 500.01, "STORE-103": 1000.0, "STORE-104": 1500.0, "STORE-105": 1500.0}
