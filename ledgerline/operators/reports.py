@@ -175,7 +175,7 @@ def product_stats(flat: DataFrame) -> DataFrame:
     )
 
 
-# ---- DuckDB reference SQL over the stored tables (used to test the reports) -------------
+# ---- DuckDB SQL stating what each report returns over the stored tables (used in tests) ----
 
 # Flat rows: amount through its shortest decimal text, rounded half up to 2 places.
 FLAT_TRANSACTIONS_SQL = """

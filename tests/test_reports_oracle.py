@@ -1,4 +1,4 @@
-"""Reports compared with their DuckDB reference SQL over the stored tables."""
+"""Reports compared with DuckDB SQL that states what each returns."""
 
 import math
 from decimal import Decimal
