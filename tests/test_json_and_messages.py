@@ -108,3 +108,13 @@ def test_sample_first_replaces_invalid_utf8(spark):
                                "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
     row = M.sample_first(df).first()
     assert row["key_text"] == "�" and row["value_text"] == "ok"
+
+
+def test_publish_consume_round_trip_loses_nothing(spark, sf001):
+    from ledgerline.operators import reports
+    from ledgerline.plans import batch_jobs
+    from ledgerline.sources.records import flat_records
+
+    via_topic = sorted(map(tuple, batch_jobs.ingest_publish_job(spark, sf001).collect()), key=repr)
+    direct = sorted(map(tuple, reports.product_totals(flat_records(spark, sf001)).collect()), key=repr)
+    assert via_topic == direct
