@@ -8,9 +8,8 @@ that could reach the threshold are confirmed on their full sets.  With the defau
 threshold is missed with a probability of under 0.00001.
 
 Documents with equal sets are one from the start.  Groups aren't expanded into pairs: first each
-document is held against the smallest id of each of its buckets; later rounds look only at pairs whose
-documents are still in different components, first the most similar pair of every two components, then
-all that are left, so that no link is lost.
+document is held against the smallest id of each of its buckets; then buckets whose documents are still
+in different components are compared in blocks, so that no link is lost.
 
 Texts that are null, empty or white space have no shingles and are linked with nothing; a text of
 fewer than ``width`` words has its whole sequence as one shingle.  Very long texts are read whole.
@@ -32,7 +31,7 @@ from pyspark.sql import functions as F
 from .common import staged
 from .components import connected_components
 
-BLOCK = 1024  # members of a bucket that are compared at a time
+BLOCK = 512  # members of a bucket that are compared at a time
 
 
 class Words(dict):
@@ -131,9 +130,7 @@ class MinHash:
 
     def confirmed(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """Those of ``pairs`` (a, b) whose full shingle sets reach the threshold."""
-        needed = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
-        needed = staged(texts.join(needed, "id", "left_semi"), "candidates")
-        left, right = (needed.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+        left, right = (texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
         width, threshold = self.width, self.threshold
 
         @F.pandas_udf("boolean")
@@ -151,55 +148,79 @@ class MinHash:
 
         return staged(pairs.join(left, "a").join(right, "b").where(similar("text_a", "text_b")).select("a", "b"), "links")
 
-    def apart(self, blocks: DataFrame, labels: DataFrame, best: bool) -> DataFrame:
-        """Candidate pairs whose documents are in different components; with ``best``, one for every two components."""
-        named = blocks.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed_ = named.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
-        mixed_ = staged(mixed_.where("n > 2 and x <> y").select("key", "n"), "buckets")
+    def links_apart(self, met: DataFrame, firsts: DataFrame, texts: DataFrame, labels: DataFrame) -> DataFrame:
+        """Links between documents that share a bucket but no component yet; its first has been held against all.
+
+        Buckets are compared in blocks, which come with their texts.  A pair is looked at in its first common
+        bucket only, and no more once its documents are connected.
+        """
+        named = met.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        open_ = named.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
+        open_ = staged(open_.where("n > 2 and x <> y").select("key", "n"), "open-buckets")
         parts = F.ceil(F.col("n") / BLOCK)
-        rows = named.join(mixed_, "key").withColumn("part", F.pmod(F.xxhash64("id"), parts))
+        rows = named.join(open_, "key").withColumn("part", F.pmod(F.xxhash64("id"), parts))
         rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-        rows = rows.select("key", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "part", "id", "component", "packed")
-        values, least, bits = self.bands * self.rows, self.least_equal, self.bits
+        rows = rows.select("key", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "part", "id", "component", (F.col("id") == F.col("b")).alias("first"))
+        rows = rows.join(firsts.select("id", "packed", "bands"), "id").join(texts, "id")
+        values, least, bits, width, threshold = self.bands * self.rows, self.least_equal, self.bits, self.width, self.threshold
         lanes = np.uint64(sum(1 << i for i in range(0, 64, bits)))
 
-        def pairs_of(group: pd.DataFrame) -> pd.DataFrame:
-            ids, part, component = (group[c].to_numpy() for c in ("id", "part", "component"))
+        def candidates(group: pd.DataFrame) -> Iterator[tuple[int, int]]:
+            part, component, first = (group[c].to_numpy() for c in ("part", "component", "first"))
             packed = np.stack(group["packed"].to_numpy()).astype(np.int64).view(np.uint64)
+            bands = np.stack(group["bands"].to_numpy()).astype(np.int64)
+            here = np.argmax(bands[0] == group["key"].iloc[0])
             within = group["x"].iloc[0] == group["y"].iloc[0]
-            found = []
-            for i in range(0, len(ids), 64):
-                differ = packed[i : i + 64, None, :] ^ packed[None, :, :]
+            for i in range(len(part)):
+                differ = packed[i] ^ packed[i + 1 :]
                 folded = differ
                 for bit in range(1, bits):
                     folded = folded | (differ >> np.uint64(bit))
-                equal = values - np.bitwise_count(folded & lanes).sum(axis=2, dtype=np.int64)
-                may = (equal >= least) & (component[i : i + 64, None] < component[None, :])
+                may = values - np.bitwise_count(folded & lanes).sum(axis=1, dtype=np.int64) >= least
+                may &= (component[i + 1 :] != component[i]) & ~(first[i] | first[i + 1 :])
                 if not within:
-                    may &= part[i : i + 64, None] != part[None, :]
-                a, b = np.nonzero(may)
-                found.append(pd.DataFrame({"a": ids[a + i], "b": ids[b], "x": component[a + i], "y": component[b], "equal": equal[a, b]}))
-            out = pd.concat(found)
-            return out.sort_values("equal").drop_duplicates(["x", "y"], keep="last") if best else out
+                    may &= part[i + 1 :] != part[i]
+                others = np.flatnonzero(may) + i + 1
+                for j in others[np.argmax(bands[others] == bands[i], axis=1) == here] if len(others) else ():
+                    yield i, j
+
+        def links_of(group: pd.DataFrame, words: Words) -> pd.DataFrame:
+            ids, component, texts_ = group["id"].tolist(), group["component"].tolist(), group["text"].tolist()
+            same, sets, found = {x: x for x in component}, {}, []
+
+            def top(x):
+                while same[x] != x:
+                    x = same[x]
+                return x
+
+            for i, j in candidates(group):
+                x, y = top(component[i]), top(component[j])
+                if x == y:
+                    continue
+                for k in (i, j):
+                    if k not in sets:
+                        sets[k] = shingles(texts_[k], words, width)
+                one, other = sorted((sets[i], sets[j]), key=len)
+                both = np.count_nonzero(other[np.minimum(np.searchsorted(other, one), len(other) - 1)] == one)
+                if 100 * both >= threshold * (len(one) + len(other) - both):
+                    same[x] = y
+                    found.append((ids[i], ids[j]))
+            return pd.DataFrame(found, columns=["a", "b"])
 
         def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            rest = None
-            for batch in batches:  # sorted by bucket and parts, so only the last group of a batch may go on
-                batch = batch if rest is None else pd.concat([rest, batch])
-                key = list(zip(batch["key"], batch["x"], batch["y"]))
-                last = next((i for i in range(len(key), 0, -1) if key[i - 1] != key[-1]), 0)
-                rest = batch.iloc[last:]
-                for _, group in batch.iloc[:last].groupby(["key", "x", "y"], sort=False):
-                    yield pairs_of(group)
-            if rest is not None and len(rest):
-                yield pairs_of(rest)
-
-        kind = dict(blocks.dtypes)["id"]
+            words, rest = Words(), []
+            for batch in batches:  # sorted by bucket and block, so only the last group of a batch may go on
+                for key, group in batch.groupby(["key", "x", "y"]):
+                    if rest and rest[0] != key:
+                        yield links_of(pd.concat(rest[1:]), words)
+                        rest = []
+                    rest = [*(rest or [key]), group]
+            if rest:
+                yield links_of(pd.concat(rest[1:]), words)
+
+        kind = dict(met.dtypes)["id"]
         cells = rows.repartition("key", "x", "y").sortWithinPartitions("key", "x", "y")
-        pairs = cells.mapInPandas(compare, f"a {kind}, b {kind}, x {kind}, y {kind}, equal long")
-        if best:
-            return pairs.groupBy("x", "y").agg(F.max(F.struct("equal", "a", "b")).alias("most")).select("most.a", "most.b")
-        return pairs.select("a", "b").distinct()
+        return staged(cells.mapInPandas(compare, f"a {kind}, b {kind}"), "links")
 
     def groups(self, docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
         """Per row of ``docs``: the id, ``n_shingles``, ``component_id`` (the smallest linked id) and ``kept``."""
@@ -210,26 +231,18 @@ class MinHash:
         firsts = staged(full.join(sets, ["id", "set_sum", "set_xor"], "left_semi").dropDuplicates(["id", "set_sum"]), "firsts")
         blocks = firsts.select("id", "packed", F.explode("bands").alias("key"))
         leaders = staged(blocks.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1").select("key", "b"), "leaders")
-        pairs = blocks.select(F.col("id").alias("a"), "key").join(leaders, "key").where("a <> b").select("a", "b").distinct()
+        met = staged(blocks.select("id", "key").join(leaders, "key"), "buckets")
+        near = staged(texts.join(met.select("id").distinct(), "id", "left_semi"), "texts")
+        pairs = met.where("id <> b").select(F.col("id").alias("a"), "b").distinct()
         packed = firsts.select("id", "packed")
         close = pairs.join(packed.select(F.col("id").alias("a"), F.col("packed").alias("packed_a")), "a")
         close = close.join(packed.select(F.col("id").alias("b"), F.col("packed").alias("packed_b")), "b")
         close = staged(close.where(self.equal_values("packed_a", "packed_b") >= self.least_equal).select("a", "b"), "pairs")
         same = full.join(sets.withColumnRenamed("id", "b"), ["set_sum", "set_xor"]).where("id <> b")  # rows of one id may have several sets
         repeated = full.groupBy("id").agg(F.min("set_sum").alias("x"), F.max("set_sum").alias("y")).where("x <> y").select("id")
-        links = self.confirmed(close, texts).union(same.join(repeated, "id", "left_semi").select(F.col("id").alias("a"), "b"))
-        labels, tested = connected_components(links), close
-        for best in (True, False):
-            pairs = staged(self.apart(blocks, labels, best).join(tested, ["a", "b"], "left_anti"), "pairs")
-            if pairs.isEmpty():
-                if best:
-                    continue
-                break
-            more = self.confirmed(pairs, texts)
-            tested = tested.union(pairs)
-            if not more.isEmpty():
-                links = links.union(more)
-                labels = connected_components(links)
+        links = self.confirmed(close, near).union(same.join(repeated, "id", "left_semi").select(F.col("id").alias("a"), "b"))
+        more = self.links_apart(met, firsts, near, connected_components(links))
+        labels = connected_components(links.union(more))
         named = staged(sets.join(labels, "id", "left").select("set_sum", "set_xor", F.coalesce("component", "id").alias("component")), "components")
         out = signed.join(named, ["set_sum", "set_xor"], "left").withColumn("component_id", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")))
         return out.select(F.col("id").alias(id_column), "n_shingles", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
