@@ -59,7 +59,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages and read the archives back."""
     path = work_location(spark, "archives")
     warc.write_archives(read_table(spark, tables_dir, "pages"), path)
-    rows = warc.read_archives(spark, path)
+    rows = warc.read_archives(spark, path, payloads=False)
     return rows.select(F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
 
 

@@ -55,20 +55,51 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url:
     rows.select(F.concat(header, block)).write.option("lineSep", END).option("maxRecordsPerFile", records_per_file).text(path)
 
 
-def candidates(spark: SparkSession, path: str) -> DataFrame:
-    """(file, at, next, chain, value): what follows each magic line, where it starts, and where its header says the next one does."""
+def scanned(spark: SparkSession, path: str) -> DataFrame:
+    """(file, block, i, value): what follows each magic line; ``block`` and ``i`` order the rows of a file."""
     parts = spark.read.option("lineSep", MAGIC).text(path)
-    parts = parts.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("i"))
+    return parts.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("i"), "value")
+
+
+def told_length(head: Column) -> Column:
+    return F.regexp_extract(head, r"(?i)(?:^|\r\n)Content-Length: *(\d{1,18})", 1).try_cast("long")
+
+
+def parsed(value: Column, payloads: bool) -> Column:
+    """The fields of a whole record from the text behind its magic line."""
+    head = F.substring_index(value, END, 1)
+    field = lambda name, pattern: F.nullif(F.regexp_extract(head, rf"(?i)(?:^|\r\n){name}: *{pattern}", 1), F.lit(""))
+    body = F.substring(value.cast("binary"), F.octet_length(head) + len(END) + 1, told_length(head).cast("int"))
+    http = F.substring_index(body.cast("string"), END, 1)
+    kind = field("WARC-Type", r"(\w+)")
+    payload = F.when(kind != "revisit", F.substring(body, F.octet_length(http) + len(END) + 1, F.octet_length(body)))
+    told = F.regexp_extract(http, r"(?i)\r\nContent-Length: *(\d+)", 1).try_cast("long")
+    return F.struct(
+        field("WARC-Record-ID", f"<{RECORD_ID}([^>]*)>").alias("id"),
+        field("WARC-Target-URI", r"([^\r]*)").alias("url"),
+        kind.alias("record_type"),
+        field("WARC-Refers-To", f"<{RECORD_ID}([^>]*)>").alias("refers_to"),
+        F.coalesce(F.sha1(payload), field("WARC-Payload-Digest", r"sha1:(\w+)")).alias("payload_digest"),
+        F.coalesce(F.octet_length(payload).cast("long"), told).alias("payload_bytes"),
+        *([payload.alias("payload")] if payloads else []))
+
+
+def candidates(spark: SparkSession, path: str, payloads: bool) -> DataFrame:
+    """Each magic line with its place ``at``, where its header says the ``next`` one is, and its ``chain``.
+
+    ``record`` holds the fields if the header's length fits what was found up to the following magic line.
+    """
+    rows = scanned(spark, path)
+    size = F.octet_length(F.substring_index("value", END, 1)) + len(END) + told_length(F.substring_index("value", END, 1)) + len(END)
+    rows = rows.select("file", "block", "i", F.octet_length("value").alias("found"), size.alias("told"),
+                       F.when(size == F.octet_length("value"), parsed(F.col("value"), payloads)).alias("record"))
     order = Window.partitionBy("file").orderBy("block", "i")
-    before = F.sum(F.octet_length("value") + len(MAGIC)).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    rows = parts.withColumn("at", before - len(MAGIC)).where("at is not null")  # nothing precedes the first magic line
-    head = F.substring_index("value", END, 1)
-    length = F.regexp_extract(head, r"(?i)(?:^|\r\n)Content-Length: *(\d{1,18})", 1).try_cast("long")
-    rows = rows.withColumn("next", F.col("at") + len(MAGIC) + F.octet_length(head) + len(END) + length + len(END))
-    inner = Window.partitionBy("file").orderBy("at")
-    starts = F.coalesce((F.lag("next").over(inner) != F.col("at")), F.lit(True))
+    before = F.sum(F.col("found") + len(MAGIC)).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("at", before - len(MAGIC)).where("at is not null")  # nothing precedes the first magic line
+    rows = rows.withColumn("next", F.col("at") + len(MAGIC) + F.col("told"))
+    starts = F.coalesce((F.lag("next").over(order) != F.col("at")), F.lit(True))
     rows = rows.withColumn("starts", starts.cast("int"))
-    return rows.withColumn("chain", F.sum("starts").over(inner)).select("file", "at", "next", "chain", "value")
+    return rows.withColumn("chain", F.sum("starts").over(order)).select("file", "block", "i", "at", "next", "chain", "record")
 
 
 def reached_chains(found: DataFrame) -> DataFrame:
@@ -92,29 +123,17 @@ def reached_chains(found: DataFrame) -> DataFrame:
         jumps = staged(jumps.join(twice, ["file", "to"], "left").select("file", "at", "chain", F.col("then").alias("to")), "jumps")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """A row for each record: id, url, record_type, refers_to, payload_digest, payload_bytes and payload (null for revisits)."""
-    found = staged(candidates(spark, path), "records")
-    places = found.select("file", "at", "chain").join(staged(reached_chains(found), "entries"), ["file", "chain"], "left")
+def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+    """A row for each record: id, url, record_type, refers_to, payload_digest, payload_bytes and, if asked for, payload.
+
+    Revisit records have no payload; their digest and size are those that they state.
+    """
+    found = staged(candidates(spark, path, payloads), "records")
+    places = found.select("file", "block", "i", "at", "chain", F.col("record").isNotNull().alias("whole"))
+    places = places.join(staged(reached_chains(found), "entries"), ["file", "chain"], "left")
     real = F.coalesce(F.col("at") >= F.col("entry"), F.lit(False))
     owner = F.last(F.when(real, F.col("at")), ignorenulls=True).over(Window.partitionBy("file").orderBy("at"))
-    inside = staged(places.withColumn("owner", owner).where(~real).select("file", "at", "owner"), "inside")
-    parts = found.join(inside, ["file", "at"]).groupBy("file", F.col("owner").alias("at")).agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("parts"))
-    parts = staged(parts.select("file", "at", F.array_join("parts.value", MAGIC).alias("rest")), "parts")
-    rows = found.join(inside, ["file", "at"], "left_anti").join(parts, ["file", "at"], "left")
-    rows = rows.select(F.when(F.col("rest").isNull(), F.col("value")).otherwise(F.concat_ws(MAGIC, "value", "rest")).alias("value"))
-    rows = rows.withColumn("head", F.substring_index("value", END, 1))
-    field = lambda name, pattern: F.nullif(F.regexp_extract("head", rf"(?i)(?:^|\r\n){name}: *{pattern}", 1), F.lit(""))
-    body = F.substring(F.col("value").cast("binary"), F.octet_length("head") + len(END) + 1, field("Content-Length", r"(\d+)").cast("int"))
-    rows = rows.withColumn("type", field("WARC-Type", r"(\w+)")).withColumn("body", body)
-    http = F.substring_index(F.col("body").cast("string"), END, 1)
-    payload = F.when(F.col("type") != "revisit", F.col("body").substr(F.octet_length(http) + len(END) + 1, F.octet_length("body")))
-    rows = rows.withColumn("payload", payload).withColumn("told", F.regexp_extract(http, r"(?i)\r\nContent-Length: *(\d+)", 1).try_cast("long"))
-    return rows.select(
-        field("WARC-Record-ID", f"<{RECORD_ID}([^>]*)>").alias("id"),
-        field("WARC-Target-URI", r"([^\r]*)").alias("url"),
-        F.col("type").alias("record_type"),
-        field("WARC-Refers-To", f"<{RECORD_ID}([^>]*)>").alias("refers_to"),
-        F.coalesce(F.sha1("payload"), field("WARC-Payload-Digest", r"sha1:(\w+)")).alias("payload_digest"),
-        F.coalesce(F.octet_length("payload").cast("long"), "told").alias("payload_bytes"),
-        "payload")
+    cut = staged(places.withColumn("owner", owner).where(~real | ~F.col("whole")).select("file", "block", "i", "at", "owner"), "cut-records")
+    parts = scanned(spark, path).join(cut, ["file", "block", "i"]).groupBy("file", "owner").agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("parts"))
+    mended = parts.select(F.array_join("parts.value", MAGIC).alias("value")).select(parsed(F.col("value"), payloads).alias("record"))
+    return found.join(cut, ["file", "at"], "left_anti").select("record").union(mended).select("record.*")
