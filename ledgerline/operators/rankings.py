@@ -27,7 +27,7 @@ def revenue_share(flat: DataFrame, n: int = 5) -> DataFrame:
         F.row_number().over(w).cast("int").alias("rank"),
         "product",
         "revenue",
-        (F.col("revenue").cast("double") / total.scalar()).alias("share"),
+        F.try_divide(F.col("revenue").cast("double"), total.scalar()).alias("share"),
     )
 
 

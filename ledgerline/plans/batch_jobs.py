@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,10 +158,13 @@ def enrich(spark: SparkSession, records: DataFrame, target_path: str) -> DataFra
 
 
 def etl_enrich_job(spark: SparkSession, tables_dir: str, job_name: str = "etl_enrich",
-                   target_path: str | None = None) -> DataFrame:
-    """Reads the records through the catalog, then enriches them."""
+                   target_path: str | None = None, database: str | None = None) -> DataFrame:
+    """Reads the records through the catalog, then enriches them.
+
+    The lake table goes to ``database``, by default one named after the target location.
+    """
     base = target_path or work_location(spark, job_name)
-    database = f"{DATABASE}_{base.rsplit('-', 1)[-1]}"
+    database = database or f"{DATABASE}_{zlib.crc32(base.encode()):08x}"
     register_lake(spark, tables_dir, base, database, TABLE)
     records = catalog.scan_catalog_table(spark, database, TABLE, FLAT_COLUMNS)
     return enrich(spark, records, f"{base}/out")
