@@ -151,22 +151,26 @@ class MinHash:
     def links_apart(self, met: DataFrame, firsts: DataFrame, texts: DataFrame, labels: DataFrame) -> DataFrame:
         """Links between documents that share a bucket but no component yet; its first has been held against all.
 
-        Buckets are compared in blocks, which come with their texts.  A pair is looked at in its first common
-        bucket only, and no more once its documents are connected.
+        Buckets are compared in blocks, which come with their texts.  Members of a bucket's main component
+        meet only the others, so a bucket that is nearly connected costs little.  A pair is looked at in its
+        first common bucket only, and no more once its documents are connected.
         """
-        named = met.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        open_ = named.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
-        open_ = staged(open_.where("n > 2 and x <> y").select("key", "n"), "open-buckets")
-        parts = F.ceil(F.col("n") / BLOCK)
-        rows = named.join(open_, "key").withColumn("part", F.pmod(F.xxhash64("id"), parts))
-        rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-        rows = rows.select("key", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "part", "id", "component", (F.col("id") == F.col("b")).alias("first"))
+        named = met.where("id <> b").join(labels, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+        sizes = named.groupBy("key", "component").agg(F.count("*").alias("n"))
+        open_ = sizes.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main")).where("n > main.n")
+        blocks = lambda n: F.ceil(n / BLOCK)
+        open_ = staged(open_.select("key", F.col("main.component").alias("main"), blocks(F.col("n") - F.col("main.n")).alias("others"), blocks(F.col("main.n")).alias("mains")), "open-buckets")
+        in_main, hashed = F.col("component") == F.col("main"), F.xxhash64("id")
+        part = F.when(in_main, F.col("others") + F.pmod(hashed, "mains")).otherwise(F.pmod(hashed, "others"))
+        meets = F.when(in_main, F.col("others")).otherwise(F.col("others") + F.col("mains"))
+        rows = named.join(open_, "key").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), meets - 1)))
+        rows = rows.select("key", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "part", "id", "component")
         rows = rows.join(firsts.select("id", "packed", "bands"), "id").join(texts, "id")
         values, least, bits, width, threshold = self.bands * self.rows, self.least_equal, self.bits, self.width, self.threshold
         lanes = np.uint64(sum(1 << i for i in range(0, 64, bits)))
 
         def candidates(group: pd.DataFrame) -> Iterator[tuple[int, int]]:
-            part, component, first = (group[c].to_numpy() for c in ("part", "component", "first"))
+            part, component = group["part"].to_numpy(), group["component"].to_numpy()
             packed = np.stack(group["packed"].to_numpy()).astype(np.int64).view(np.uint64)
             bands = np.stack(group["bands"].to_numpy()).astype(np.int64)
             here = np.argmax(bands[0] == group["key"].iloc[0])
@@ -177,7 +181,7 @@ class MinHash:
                 for bit in range(1, bits):
                     folded = folded | (differ >> np.uint64(bit))
                 may = values - np.bitwise_count(folded & lanes).sum(axis=1, dtype=np.int64) >= least
-                may &= (component[i + 1 :] != component[i]) & ~(first[i] | first[i + 1 :])
+                may &= component[i + 1 :] != component[i]
                 if not within:
                     may &= part[i + 1 :] != part[i]
                 others = np.flatnonzero(may) + i + 1
