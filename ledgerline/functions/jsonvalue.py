@@ -1,8 +1,7 @@
 """Strict decoding of JSON against a declared schema.
 
 JSON text is parsed once with ``from_json`` into a struct whose fields are
-VARIANTs (one per declared top-level field, plus a corrupt-record column that
-tells non-objects and invalid JSON apart).  Each declared field is then taken
+VARIANTs, one per declared top-level field.  Each declared field is then taken
 only if its JSON type matches the declared type: strings for strings, numbers
 for doubles, booleans for booleans, objects for structs.  A missing field, a
 JSON null or a value of the wrong JSON type gives NULL while the other fields
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
-CORRUPT = "_corrupt_record"
+END = "_end_of_text"
 
 Getter = Callable[[str], Column]
 
@@ -30,17 +29,20 @@ def parse(text: Column) -> Column:
 
 
 def object_fields(text: Column, schema: T.StructType) -> Column:
-    """A struct with one VARIANT per declared field and ``_corrupt_record``.
+    """A struct with one VARIANT per declared field, or NULL when the text is not exactly one JSON object.
 
-    ``_corrupt_record`` holds the text when it is not a JSON object (invalid
-    JSON, an array, a scalar); the struct is NULL when the text is NULL.
+    The parser stops at the end of the first value.  The text is therefore parsed as the first of two
+    array elements, the second being an end mark: text after the object then moves or hides the mark.
     """
-    ddl = ", ".join(f"`{f.name}`: variant" for f in schema.fields) + f", `{CORRUPT}`: string"
-    return F.from_json(text, f"struct<{ddl}>", {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    ddl = ", ".join(f"`{f.name}`: variant" for f in schema.fields) + f", `{END}`: variant"
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":1}}]')), f"array<struct<{ddl}>>", strict)
+    only = lambda a: F.when((F.size(a) == 2) & F.get(a, F.lit(1)).getField(END).isNotNull(), F.get(a, F.lit(0)))
+    return F.get(F.transform(F.array(both), only), F.lit(0))  # the lambda keeps it to one parse
 
 
 def parsed_is_object(parsed: Column) -> Column:
-    return F.coalesce(parsed.isNotNull() & parsed.getField(CORRUPT).isNull(), F.lit(False))
+    return parsed.isNotNull()
 
 
 def json_type(v: Column) -> Column:

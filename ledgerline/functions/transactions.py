@@ -12,11 +12,6 @@ from .money import to_money
 _FINISH = {"amount": to_money}
 
 
-def decode_transaction(v: Column) -> Column:
-    """A VARIANT object as a nested transaction, amount decimal(18,2) half up; NULL when not an object."""
-    return J.decode_object(v, RAW_TRANSACTION, _FINISH)
-
-
 def parse_transaction(text: Column) -> Column:
     """JSON text parsed for :func:`decode_parsed` (one pass over the text)."""
     return J.object_fields(text, RAW_TRANSACTION)

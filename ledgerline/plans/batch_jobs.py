@@ -23,16 +23,33 @@ TABLE = "transactions"
 
 # ---- landing JSON files -------------------------------------------------------------
 
-def scan_json_envelope_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return json_files.scan_json_envelope(read_table(spark, tables_dir, "txn_json_files"))
+def split_landing_files(files: DataFrame, path: str, layouts=reshard.LAYOUTS) -> DataFrame:
+    """Split landing files once below ``path`` and list the rejected ones in ``rejected_files`` beside it."""
+    split = reshard.staged_split(reshard.split_json_files(files), f"{path}/_split")
+    reshard.split_rejects(split, layouts).write.mode("overwrite").parquet(f"{path}/rejected_files")
+    return split
 
 
-def scan_json_array_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return json_files.scan_json_array(read_table(spark, tables_dir, "txn_json_files"))
+def scan_landing_table(spark: SparkSession, tables_dir: str, layout: str, output_path: str | None) -> DataFrame:
+    out = output_path or work_location(spark, f"scan_json_{layout}")
+    split = split_landing_files(read_table(spark, tables_dir, "txn_json_files"), out, (layout,))
+    return reshard.split_transactions(split, (layout,))
 
 
-def file_totals_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return json_files.file_totals(read_table(spark, tables_dir, "txn_json_files"))
+def scan_json_envelope_table(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Rows of all envelope files; other files are listed under ``output_path/rejected_files``."""
+    return scan_landing_table(spark, tables_dir, reshard.ENVELOPE, output_path)
+
+
+def scan_json_array_table(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Rows of all bare-array files; other files are listed under ``output_path/rejected_files``."""
+    return scan_landing_table(spark, tables_dir, reshard.ARRAY, output_path)
+
+
+def file_totals_table(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Totals of every loadable file; the others are listed under ``output_path/rejected_files``."""
+    out = output_path or work_location(spark, "file_totals")
+    return json_files.split_totals(split_landing_files(read_table(spark, tables_dir, "txn_json_files"), out))
 
 
 def reshard_json_job(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
@@ -49,9 +66,9 @@ def batch_analytics(spark: SparkSession, files: DataFrame, lake_path: str, repor
     Unloadable files are listed under ``reports_path/quarantine``.  Returns the
     lake read back.  The reports read the written lake, not the JSON again.
     """
-    nested = json_files.scan_transactions(files)
-    write_lake(flatten_transactions(nested), lake_path)
-    json_files.rejected_files(files).write.mode("overwrite").parquet(f"{reports_path}/quarantine")
+    split = reshard.staged_split(reshard.split_json_files(files), work_location(spark, "landing-split"))
+    write_lake(flatten_transactions(reshard.split_transactions(split)), lake_path)
+    reshard.split_rejects(split).write.mode("overwrite").parquet(f"{reports_path}/quarantine")
     lake = read_lake(spark, lake_path)
     for name, report in (
         ("revenue_by_region", reports.revenue_by_region),

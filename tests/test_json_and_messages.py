@@ -77,6 +77,47 @@ def test_elements_read_across_small_chunks():
         list(reshard._elements(_Trickle(body[:-3])))
 
 
+@pytest.mark.parametrize("chunk", range(1, 12))
+def test_any_chunk_edge_gives_the_same_elements(chunk):
+    body = '{"v": 1.5, "w": [{"a": -2.5e+3}, "x\\u00e9"], "transactions": [{"a": 1.25e-2}, true, 1.5, null, "\\ud83d\\ude00"], "z": 10.25}'
+
+    class Stream(io.StringIO):
+        def read(self, n=-1):
+            return super().read(chunk)
+
+    assert list(map(json.loads, reshard._elements(Stream(body)))) == json.loads(body)["transactions"]
+
+
+def test_malformed_element_is_found_without_reading_on():
+    stream = io.StringIO('[{"a" 1}, ' + '{"a": 1}, ' * 10_000 + "1]")
+    cursor = reshard._Cursor(stream, chunk=100)
+    cursor.take("[")
+    with pytest.raises(ValueError):
+        cursor.value()
+    assert stream.tell() <= 200
+
+
+def test_repeated_keys_cost_no_file_and_trailing_text_rejects_one(spark):
+    # Made-up bodies: a key given twice, text after the document, a value that JSON lacks.
+    twice = '[{"transaction_id": "A", "transaction_id": "B", "metadata": {"region": "N", "region": "S"}}]'
+    rows = [("twice", twice), ("trailing", "[] x"), ("nan", '[{"amount": NaN}]'), ("none", None)]
+    files = spark.createDataFrame(rows, "file_path string, body string")
+    assert [(r.transaction_id, r.metadata.region) for r in json_files.scan_transactions(files).collect()] == [("B", "S")]
+    assert {r.file_path for r in json_files.rejected_files(files).collect()} == {"trailing", "nan", "none"}
+
+
+def test_only_exact_json_objects_are_decoded(spark):
+    # Made-up messages; all but the first are not one JSON object in UTF-8.
+    good = b' {"transaction_id": "T"} '
+    bad = [good + b"junk", good + b"]", good + b"," + good, good + b',{"_x":1}] ', b"{'transaction_id': 'T'}", b'{"transaction_id": "\xff"}',
+           b"[" + good + b"]", b"null", b"", b"7", None]
+    rows = [(0, i, None, bytearray(v) if v is not None else None) for i, v in enumerate([good, *bad])]
+    messages = spark.createDataFrame(rows, "partition int, offset long, key binary, value binary").selectExpr("*", "timestamp'2025-01-01' AS timestamp")
+    assert {r.offset: r.transaction_id for r in M.decode_messages(messages).collect()} == {0: "T", **dict.fromkeys(range(1, len(rows)))}
+    reasons = {r.offset: r.reason for r in M.undecodable(messages).collect()}
+    assert reasons == {**dict.fromkeys(range(1, len(rows) - 1), "not_json"), len(rows) - 1: "null_value"}
+
+
 def test_encode_decode_round_trip(spark):
     rows = [("TXN-1", "C1", "Zéphyr Mini ", 385.820000001, "2025-01-01T00:00:00Z", "STORE-1", None, ("West", None, False)),
             (None, None, None, None, None, None, None, None)]
