@@ -33,7 +33,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 class Transducer:
     """Turns the bytes of one piece of text into token ids in one pass."""
 
-    def __init__(self, ranks: dict[bytes, int], most_states: int = 200_000, patience: int = 20):
+    def __init__(self, ranks: dict[bytes, int], most_states: int = 100_000, patience: int = 20):
         missing = [b for b in range(256) if bytes([b]) not in ranks]
         if missing:
             raise ValueError(f"the vocabulary lacks the bytes {missing[:5]}")
@@ -163,7 +163,7 @@ class Transducer:
 class Pieces(dict):
     """The ids, as packed 32-bit integers, of pieces of text met before; holds a bounded number of short ones."""
 
-    def __init__(self, ranks: dict[bytes, int], most: int = 600_000, longest: int = 48):
+    def __init__(self, ranks: dict[bytes, int], most: int = 400_000, longest: int = 48):
         self.transducer, self.most, self.longest = Transducer(ranks), most, longest
 
     def __missing__(self, piece: str) -> bytes:
@@ -207,6 +207,17 @@ class Decoder:
         return "".join(text) + machine.decode(b"", final=True)
 
 
+def encoded(encode: Encoder, texts: pa.Array) -> pa.Array:
+    found = [encode(text.as_py()) for text in texts]
+    offsets = np.cumsum([0, *map(len, found)]) // 4
+    ids = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(found))])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+
+
+def decoded(decode: Decoder, lists: pa.Array) -> pa.Array:
+    return pa.array([decode(x.values.to_numpy(zero_copy_only=False)) for x in lists], pa.string())
+
+
 class ByteBPE:
     """A byte-level BPE vocabulary, ready for use in DataFrame expressions."""
 
@@ -217,25 +228,25 @@ class ByteBPE:
     def encode(self, text: Column) -> Column:
         """The token ids of ``text`` as an array of integers."""
         shared = self.encoder
-
-        def ids_of(texts: pa.Array) -> pa.Array:
-            encode = compiled(shared, Encoder)
-            found = [encode(text.as_py()) for text in texts]
-            offsets = np.cumsum([0, *map(len, found)]) // 4
-            ids = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(found))])
-            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
-
-        return F.arrow_udf(ids_of, "array<int>")(F.coalesce(text, F.lit("")))
+        return F.arrow_udf(lambda texts: encoded(compiled(shared, Encoder), texts), "array<int>")(F.coalesce(text, F.lit("")))
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of token ids."""
         shared = self.decoder
+        return F.arrow_udf(lambda lists: decoded(compiled(shared, Decoder), lists), "string")(F.coalesce(ids, F.array().cast("array<int>")))
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the token ids of ``text`` and the ``text`` that they decode to.
+
+        Both steps share one Python worker, so the ids don't go back to it and the vocabulary is held once.
+        """
+        encoder, decoder = self.encoder, self.decoder
 
-        def text_of(lists: pa.Array) -> pa.Array:
-            decode = compiled(shared, Decoder)
-            return pa.array([decode(x.values.to_numpy(zero_copy_only=False)) for x in lists], pa.string())
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encoded(compiled(encoder, Encoder), texts)
+            return pa.StructArray.from_arrays([ids, decoded(compiled(decoder, Decoder), ids)], ["ids", "text"])
 
-        return F.arrow_udf(text_of, "string")(F.coalesce(ids, F.array().cast("array<int>")))
+        return F.arrow_udf(both, "ids array<int>, text string")(F.coalesce(text, F.lit("")))
 
 
 def with_ids(docs: DataFrame, bpe: ByteBPE, text: str = "text", output: str = "ids") -> DataFrame:

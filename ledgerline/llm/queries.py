@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.session import read_table, work_location
 
 from . import credentials, quality, sharding, token_counts, topk, warc
-from .bpe import ByteBPE, with_ids
+from .bpe import ByteBPE
 from .common import read_ranks, tokenizer_file, utf8_size
 from .decontaminate import Decontaminator, words_hit
 from .lines import LineDedup
@@ -27,9 +27,9 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document and decode it again; digests of the ids and of the decoded text."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     bpe = ByteBPE(spark, read_ranks(tokenizer_file(RANKS)))
-    rows = with_ids(docs, bpe).select("doc_id", "ids")
+    rows = docs.select("doc_id", bpe.round_trip(F.col("text")).alias("t")).select("doc_id", "t.*")
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,6 +35,14 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, texts, ranks):
         assert row.back == text
 
 
+def test_round_trip_equals_encoding_and_decoding(spark, texts, ranks):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None, ""])], "doc_id long, text string")
+    bpe = ByteBPE(spark, ranks)
+    both = docs.select("text", bpe.encode(F.col("text")).alias("ids"), bpe.round_trip(F.col("text")).alias("t"))
+    for row in both.collect():
+        assert row["t"]["ids"] == row["ids"] and row["t"]["text"] == (row["text"] or "")
+
+
 def test_decoding_joins_characters_cut_between_tokens_and_marks_bad_bytes(spark, ranks):
     pieces = [ranks[bytes([b])] for b in "é".encode()]
     rows = spark.createDataFrame([(pieces,), (pieces[:1],), (None,)], "ids array<int>")
