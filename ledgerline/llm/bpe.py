@@ -17,6 +17,7 @@ UTF-8 decode to U+FFFD.  Other columns are left alone.
 from __future__ import annotations
 
 import codecs
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,13 @@ from .common import compiled, segments, shipped
 
 # How rank files of this family split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SINGLE = [bytes([b]) for b in range(256)]
 
 
 class Transducer:
     """Turns the bytes of one piece of text into token ids in one pass."""
 
-    def __init__(self, ranks: dict[bytes, int], most_states: int = 100_000, patience: int = 20):
+    def __init__(self, ranks: dict[bytes, int], most_states: int = 200_000, patience: int = 20):
         missing = [b for b in range(256) if bytes([b]) not in ranks]
         if missing:
             raise ValueError(f"the vocabulary lacks the bytes {missing[:5]}")
@@ -51,7 +53,7 @@ class Transducer:
         prefix of those bytes the length of the last token of its encoding.
         """
         self.pending, self.before, self.last = [b""], [b""], [()]
-        self.states = {(b"", b""): 0}
+        self.states = {(b"", b""): 0}  # those entered by emitting tokens; others have one way in
         self.moves: dict[int, int] = {}  # by state and byte
         self.certain: dict[int, tuple[int, ...]] = {}  # ids that a move emits
 
@@ -82,14 +84,15 @@ class Transducer:
         return self.grown[text]
 
     def may_follow(self, left: bytes, right: bytes) -> bool:
-        """Whether two tokens stay apart: no pair across their border comes first in the order of merging."""
-        if not left:
-            return True
-        if (left, right) not in self.apart:
-            if len(self.apart) > 1_000_000:
-                self.apart.clear()
-            self.apart[left, right] = self.stay_apart(self.growth(left)[1], self.growth(right)[0])
-        return self.apart[left, right]
+        """Whether ``right`` encodes to itself and stays apart from the token before it, if there is one.
+
+        Two tokens stay apart if no pair across their border comes first in the order of merging.
+        """
+        grown = self.growth(right)
+        if len(self.apart) > 500_000:
+            self.apart.clear()
+        self.apart[left, right] = apart = grown is not None and (not left or self.stay_apart(self.growth(left)[1], grown[0]))
+        return apart
 
     def stay_apart(self, left: list[tuple[int, bytes]], right: list[tuple[int, bytes]]) -> bool:
         i = j = 0
@@ -114,16 +117,19 @@ class Transducer:
 
     def move(self, state: int, byte: int) -> int:
         """Make the move of a state on a byte."""
-        before, last = self.before[state], self.last[state]
-        pending = self.pending[state] + bytes([byte])
+        before, last, ranks, apart = self.before[state], self.last[state], self.ranks, self.apart
+        pending = self.pending[state] + SINGLE[byte]
         n = len(pending)
-        for length in range(min(n, self.longest), 0, -1):
-            start = n - length
+        start = max(0, n - self.longest)
+        while True:  # the longest token first; at the latest, a single byte fits
             token = pending[start:]
-            if token in self.ranks and self.growth(token):
-                if self.may_follow(pending[start - last[start - 1] : start] if start else before, token):
+            if token in ranks:
+                left = pending[start - last[start - 1] : start] if start else before
+                fits = apart.get((left, token))
+                if fits or fits is None and self.may_follow(left, token):
                     break
-        last = (*last, length)
+            start += 1
+        last = (*last, n - start)
         if n >= self.patience:
             shared = self.path(last, n)
             for i in range(max(0, n - self.longest), n):
@@ -134,12 +140,14 @@ class Transducer:
                 tokens = [pending[a:b] for a, b in zip([0, *shared], shared)]
                 self.certain[state << 8 | byte] = tuple(self.ranks[token] for token in tokens)
                 before, pending, last = tokens[-1], pending[shared[-1] :], last[shared[-1] :]
-        found = self.states.setdefault((before, pending), len(self.pending))
-        if found == len(self.pending):
-            self.pending.append(pending)
-            self.before.append(before)
-            self.last.append(last)
-        self.moves[state << 8 | byte] = found
+                found = self.states.setdefault((before, pending), len(self.pending))
+                self.moves[state << 8 | byte] = found
+                if found < len(self.pending):
+                    return found
+        self.moves[state << 8 | byte] = found = len(self.pending)
+        self.pending.append(pending)
+        self.before.append(before)
+        self.last.append(last)
         return found
 
     def encode(self, piece: bytes) -> list[int]:
@@ -163,11 +171,11 @@ class Transducer:
 class Pieces(dict):
     """The ids, as packed 32-bit integers, of pieces of text met before; holds a bounded number of short ones."""
 
-    def __init__(self, ranks: dict[bytes, int], most: int = 400_000, longest: int = 48):
+    def __init__(self, ranks: dict[bytes, int], most: int = 600_000, longest: int = 48):
         self.transducer, self.most, self.longest = Transducer(ranks), most, longest
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.transducer.encode(piece.encode()), dtype=np.int32).tobytes()
+        ids = array("i", self.transducer.encode(piece.encode())).tobytes()
         if len(piece) <= self.longest:
             if len(self) >= self.most:
                 self.clear()
