@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.bpe import ByteBPE, with_ids
+from ledgerline.llm.bpe import ByteBPE
 from ledgerline.llm.common import read_ranks, staged, tokenizer_file
 from ledgerline.llm.decontaminate import Decontaminator
 from ledgerline.llm.lines import LineDedup
@@ -44,8 +44,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with their token ids; the text is the one that the ids decode to."""
     bpe = ByteBPE(spark, read_ranks(tokenizer_file(RANKS)))
-    rows = with_ids(docs, bpe).withColumn("n_tokens", F.size("ids").cast("long"))
-    return rows.withColumn("text", bpe.decode(F.col("ids")))
+    rows = docs.withColumn("ids", bpe.round_trip(F.col("text")))
+    return rows.withColumns({"text": F.col("ids.text"), "ids": F.col("ids.ids"), "n_tokens": F.size("ids.ids").cast("long")})
 
 
 STAGES = [
