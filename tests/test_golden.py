@@ -140,3 +140,16 @@ def test_tool_answers_match_single_calls(spark, flat):
     assert got[4]["status"] == "unknown_aggregation" and got[4]["result_json"] is None
     by_store = {x["keys"]["store_id"]: x["amount"] for x in json.loads(got[5]["result_json"])}
     assert by_store == {"STORE-101": 500.0, "STORE-102": 500.01, "STORE-103": 1000.0, "STORE-104": 1500.0, "STORE-105": 1500.0}
+
+
+def test_tool_answers_for_bad_dates_and_empty_summaries(spark):
+    from ledgerline.operators.tool_answers import answer_tool_requests
+    from ledgerline.schemas import FLAT_TRANSACTION, STORE_ROW
+
+    # Made-up assistant tool calls for the test.
+    calls = [(1, '{"filters": {"date_from": "soon"}}'), (2, '{"filters": {"product": "none"}}'),
+             (3, '{"query_type": "filter", "filters": {"date_from": "2025-01-01"}}')]
+    req = spark.createDataFrame([(i, "query_transactions", a) for i, a in calls], "request_id bigint, tool string, arguments string")
+    rows = answer_tool_requests(req, spark.createDataFrame([], FLAT_TRANSACTION), spark.createDataFrame([], STORE_ROW)).collect()
+    got = {r["request_id"]: (r["status"], r["result_json"]) for r in rows}
+    assert got == {1: ("bad_date", None), 2: ("ok", '{"total_amount":0.00,"count":0}'), 3: ("ok", "[]")}
