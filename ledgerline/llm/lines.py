@@ -1,8 +1,9 @@
 """Removing repeated and nearly repeated lines across a corpus.
 
-Lines of at least ``shortest`` characters within ``edits`` edits of each other form a class (also
-through others between them), and only the first line of a class stays: that with the smallest document
-id, then the smallest position.  Shorter lines always stay.
+Equal lines form a class, and so do lines of at least ``shortest`` characters within ``edits`` edits of
+each other (also through others between them).  Only the first line of a class stays: that with the
+smallest document id, then the smallest position.  Shorter lines repeat only those that they equal, so
+nothing is left of a copied document.  Shorter blank lines always stay.
 
 Candidates come from a segment-partition join.  A line cut into ``edits + 1`` segments keeps at least
 one of them whole under ``edits`` edits, so each line is indexed by its segments and probes, for each
@@ -12,7 +13,7 @@ verified with a bit-parallel edit distance over the band of ``2 * edits + 1`` di
 A bucket's lines are first held against one of them; pairs of lines that are then still in different
 classes are compared in blocks, so no link is lost and no bucket is expanded into all its pairs.
 
-Null and empty texts have no lines of that length and stay as they are.  Rows that are equal in id and
+Null and blank texts have no lines to repeat and stay as they are.  Rows that are equal in id and
 text count as one document.  Lines are told apart by 64-bit hashes.
 """
 
@@ -104,10 +105,10 @@ class LineDedup:
             raise ValueError("lines must be longer than twice the number of edits")
         self.edits, self.shortest = edits, shortest
 
-    def long_lines(self, docs: DataFrame) -> DataFrame:
-        """(id, mark, position, line, value) of each line that is long enough."""
+    def lines(self, docs: DataFrame) -> DataFrame:
+        """(id, mark, position, line, value) of each line that is long enough or not blank."""
         lines = docs.select("id", F.xxhash64("text").alias("mark"), F.posexplode(F.split("text", "\n", -1)).alias("position", "value"))
-        return lines.where(F.length("value") >= self.shortest).withColumn("line", F.xxhash64("value"))
+        return lines.where((F.length("value") >= self.shortest) | F.col("value").rlike(r"\S")).withColumn("line", F.xxhash64("value"))
 
     def buckets(self, docs: DataFrame) -> DataFrame:
         """Pairs (a, b) of each bucket's lines with its first, and the members (b null) of buckets of three or more."""
@@ -157,7 +158,7 @@ class LineDedup:
         return rows.repartition("key").sortWithinPartitions("key", "role", "line").mapInPandas(meet, "key long, a long, b long, role byte")
 
     def texts_of(self, docs: DataFrame, ids: DataFrame) -> DataFrame:
-        lines = self.long_lines(docs).select("line", "value").join(ids, "line", "left_semi")
+        lines = self.lines(docs).select("line", "value").join(ids, "line", "left_semi")
         return staged(lines.dropDuplicates(["line"]), "line-texts")
 
     def links(self, docs: DataFrame) -> DataFrame:
@@ -221,7 +222,7 @@ class LineDedup:
         """(id, mark, position, line_class) of every line that isn't the first of its class; mark: a hash of the text."""
         docs = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
         labels = connected_components(self.links(docs)).withColumnRenamed("id", "line")
-        lines = self.long_lines(docs).select("id", "mark", "position", "line").join(labels, "line", "left")
+        lines = self.lines(docs).select("id", "mark", "position", "line").join(labels, "line", "left")
         lines = staged(lines.select("id", "mark", "position", F.coalesce("component", "line").alias("line_class")), "lines")
         first = lines.groupBy("line_class").agg(F.min(F.struct("id", "mark", "position")).alias("first"), F.count("*").alias("n"))
         first = staged(first.where("n > 1").select("line_class", "first"), "first-lines")

@@ -87,10 +87,16 @@ def test_first_line_of_a_class_stays(spark):
         (1, f"own first line of the first document\n{line}\nshort", "a", "b"), (2, f"{line[:-1]}!\nshort\n{line}", "a", "b"),
         (3, line, "a", "b"), (4, None, "a", "b"), (5, "", "a", "b"), (6, "short", None, None)], SCHEMA)
     report = {r.doc_id: (r.n_lines, r.positions) for r in LineDedup().report(docs).collect()}
-    assert report == {1: (3, []), 2: (3, [0, 2]), 3: (1, [0]), 4: (0, []), 5: (1, []), 6: (1, [])}
+    assert report == {1: (3, []), 2: (3, [0, 1, 2]), 3: (1, [0]), 4: (0, []), 5: (1, []), 6: (1, [0])}
     cleaned = LineDedup().cleaned(docs)
     assert cleaned.columns == docs.columns
-    assert {r.doc_id: r.text for r in cleaned.collect()} == {1: f"own first line of the first document\n{line}\nshort", 2: "short", 4: None, 5: "", 6: "short"}
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {1: f"own first line of the first document\n{line}\nshort", 4: None, 5: ""}
+
+
+def test_nothing_is_left_of_a_copied_document(spark):
+    text = "A line that is longer than thirty characters.\n\nHello.\n  \nAnother line of more than thirty characters."
+    docs = spark.createDataFrame([(1, text, "a", "b"), (2, text, "a", "b"), (3, f"{text}\nNew.", "a", "b"), (4, "Hello!", "a", "b")], SCHEMA)
+    assert {r.doc_id: r.text.split() for r in LineDedup().cleaned(docs).collect()} == {1: text.split(), 3: ["New."], 4: ["Hello!"]}
 
 
 def test_hit_words_equal_a_plain_search(spark):
