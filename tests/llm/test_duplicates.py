@@ -81,6 +81,12 @@ def test_edit_distance_and_candidates_miss_nothing():
             assert set(sum(line_keys(longer, edits), [])) & set(line_keys(shorter, edits)[0])
 
 
+def test_short_lines_repeat_only_equal_ones(spark):
+    texts = ["Rights reserved.\n\none", "two\n\nRights reserved.", "Rights reserved!\n\nthree"]
+    docs = spark.createDataFrame([(i, t, "a", "b") for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.positions for r in LineDedup().report(docs).collect()} == {0: [], 1: [2], 2: []}
+
+
 def test_first_line_of_a_class_stays(spark):
     line = "The same forty characters stand in here."
     docs = spark.createDataFrame([
