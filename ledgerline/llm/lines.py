@@ -1,14 +1,18 @@
 """Removing repeated and nearly repeated lines across a corpus.
 
-Equal lines form a class, and so do lines of at least ``shortest`` characters within ``edits`` edits of
-each other (also through others between them).  Only the first line of a class stays: that with the
+Equal lines form a class, and so do lines of at least ``shortest`` characters that are near each other
+(also through others between them).  Lines are near within ``edits`` edits, or if they differ in no more
+than one word in ``SHARE``; lines of 10 words or more may differ in one word in any case, but with fewer
+than ``SHARE`` words only in one character in ``SHARE``.  Only the first line of a class stays: that with the
 smallest document id, then the smallest position.  Shorter lines repeat only those that they equal, so
 nothing is left of a copied document.  Shorter blank lines always stay.
 
-Candidates come from a segment-partition join.  A line cut into ``edits + 1`` segments keeps at least
+Candidates within ``edits`` come from a segment-partition join.  A line cut into ``edits + 1`` segments keeps at least
 one of them whole under ``edits`` edits, so each line is indexed by its segments and probes, for each
-length that a partner may have, the few substrings where such a segment can lie.  Candidates are
-verified with a bit-parallel edit distance over the band of ``2 * edits + 1`` diagonals.
+length that a partner may have, the few substrings where such a segment can lie.  Lines with few changed
+words share a long run of words: of each window of such a run the passage with the smallest hash is a key,
+so near lines have one in common.  Candidates are verified with a bit-parallel edit distance, over
+characters or words and the band of ``2 * edits + 1`` diagonals.
 
 A bucket's lines are first held against one of them; pairs of lines that are then still in different
 classes are compared in blocks, so no link is lost and no bucket is expanded into all its pairs.
@@ -19,7 +23,9 @@ text count as one document.  Lines are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -29,8 +35,13 @@ from pyspark.sql import functions as F
 
 from .common import staged
 from .components import connected_components
+from .minhash import Words, mixed
 
 BLOCK = 512  # lines of a bucket that are compared at a time
+SHARE = 20  # one word in so many may differ
+LEVELS = [9]  # the smallest numbers of words of each class of lengths; near lines are in one class or in neighbours
+while LEVELS[-1] < 1 << 31:
+    LEVELS.append(LEVELS[-1] * 5 // 4 + 1)
 
 
 def signed(value: int) -> int:
@@ -67,7 +78,70 @@ def key(length: int, i: int, part: str) -> int:
     return signed(xxhash.xxh3_64_intdigest(part.encode("utf-8", "surrogatepass"), seed=length * 64 + i))
 
 
-def within_edits(x: str, y: str, edits: int) -> bool:
+def word_edits(n: int) -> int:
+    """How many words may differ if the longer line has ``n``."""
+    return max(n // SHARE, int(n >= 10))
+
+
+def shared_run(level: int) -> int:
+    """The number of words in a row that near lines share at least, if the longer one has ``LEVELS[level]`` or more."""
+    n = LEVELS[level]
+    edits = max(1, n // SHARE)
+    return -(-min(n - 1, SHARE - 1) // 2) if n < SHARE else -(-(SHARE - 1) * edits // (edits + 1))
+
+
+def passage_keys(lines: list[str], words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the lines' passages, their roles (0: indexed, 1: probes for shorter lines), and the places of their lines."""
+    hashes, levels = [], defaultdict(list)
+    for i, line in enumerate(lines):
+        found = line.encode("utf-8", "surrogatepass").split()
+        n = len(found)
+        hashes.append(np.fromiter(map(words.__getitem__, found), np.uint64, n) if n >= LEVELS[0] else None)
+        if n >= LEVELS[0]:
+            own, lower = bisect_right(LEVELS, n) - 1, bisect_right(LEVELS, n - word_edits(n)) - 1
+            levels[own].append((i, 0))
+            if 0 <= lower < own:
+                levels[lower].append((i, 1))
+    keys, roles, places = [np.empty(0, np.int64)], [np.empty(0, np.int8)], [np.empty(0, np.int64)]
+    for level, members in levels.items():
+        run = shared_run(level)
+        width = run // 2 + 1
+        flat = np.concatenate([hashes[i] for i, _ in members])
+        member = np.repeat(np.arange(len(members)), [len(hashes[i]) for i, _ in members])
+        passages = np.full(len(flat) - width + 1, level, np.uint64)
+        for k in range(width):
+            passages = mixed(passages + flat[k : k + len(passages)])
+        n = len(flat) - run + 1
+        least = passages[:n]
+        for k in range(1, run - width + 1):
+            least = np.minimum(least, passages[k : k + n])
+        whole = member[:n] == member[run - 1 :]  # the window lies in one line
+        least, member = least[whole], member[:n][whole]
+        new = np.r_[True, (least[1:] != least[:-1]) | (member[1:] != member[:-1])]
+        place, role = np.array(members).T
+        keys.append(least[new].view(np.int64))
+        roles.append(role[member[new]].astype(np.int8))
+        places.append(place[member[new]])
+    return np.concatenate(keys), np.concatenate(roles), np.concatenate(places)
+
+
+def split_words(line: str) -> tuple[list[bytes], set[bytes]]:
+    found = line.encode("utf-8", "surrogatepass").split()
+    return found, set(found)
+
+
+def near(x: str, y: str, edits: int, of_x: tuple | None = None, of_y: tuple | None = None) -> bool:
+    """Whether two lines differ in at most ``edits`` characters, or in few enough words; of_x, of_y: their ``split_words``."""
+    (a, in_a), (b, in_b) = of_x or split_words(x), of_y or split_words(y)
+    n = max(len(a), len(b))
+    if len(in_a - in_b) > max(2 * edits, word_edits(n)):  # an edit of a character changes two words at most
+        return False
+    if within_edits(x, y, edits):
+        return True
+    return n >= 10 and within_edits(a, b, word_edits(n)) and (n >= SHARE or within_edits(x, y, max(len(x), len(y)) // SHARE))
+
+
+def within_edits(x: Sequence, y: Sequence, edits: int) -> bool:
     """Whether at most ``edits`` insertions, deletions and substitutions turn ``x`` into ``y``."""
     if abs(len(x) - len(y)) > edits:
         return False
@@ -81,7 +155,7 @@ def within_edits(x: str, y: str, edits: int) -> bool:
         half = (start + end + 1) // 2
         start, end = (half, end) if x[len(x) - half : len(x) - start] == y[len(y) - half : len(y) - start] else (start, half - 1)
     x, y = x[: len(x) - start], y[: len(y) - start]
-    places: dict[str, int] = {}
+    places: dict = {}
     for j, char in enumerate(y):
         places[char] = places.get(char, 0) | 1 << (j + edits)
     band = (1 << (2 * edits + 1)) - 1
@@ -116,8 +190,9 @@ class LineDedup:
 
         def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             seen: set[int] = set()
+            words = Words()
             for batch in batches:
-                found, lines, indexed = [], [], []
+                found, lines, indexed, fresh, ids = [], [], [], [], []
                 for text in batch["text"].tolist():
                     for line in text.split("\n") if text else ():
                         if len(line) < shortest:
@@ -128,11 +203,15 @@ class LineDedup:
                         if len(seen) > 500_000:
                             seen.clear()
                         seen.add(id_)
+                        fresh.append(line)
+                        ids.append(id_)
                         own, probes = line_keys(line, edits)
                         found += own + probes
                         lines += [id_] * (len(own) + len(probes))
                         indexed += [0] * len(own) + [1] * len(probes)
-                yield pd.DataFrame({"key": np.array(found, np.int64), "role": np.array(indexed, np.int8), "line": np.array(lines, np.int64)})
+                passages, roles, places = passage_keys(fresh, words)
+                yield pd.DataFrame({"key": np.r_[np.array(found, np.int64), passages], "role": np.r_[np.array(indexed, np.int8), roles],
+                                    "line": np.r_[np.array(lines, np.int64), np.array(ids, np.int64)[places]]})
 
         def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             last_key, first, second, told = None, None, None, False
@@ -170,12 +249,12 @@ class LineDedup:
         texts = self.texts_of(docs, ids)
 
         @F.pandas_udf("boolean")
-        def near(a: pd.Series, b: pd.Series) -> pd.Series:
-            return pd.Series([within_edits(x, y, edits) for x, y in zip(a.tolist(), b.tolist())], dtype=bool)
+        def alike(a: pd.Series, b: pd.Series) -> pd.Series:
+            return pd.Series([near(x, y, edits) for x, y in zip(a.tolist(), b.tolist())], dtype=bool)
 
         held = pairs.join(texts.select(F.col("line").alias("a"), F.col("value").alias("x")), "a")
         held = held.join(texts.select(F.col("line").alias("b"), F.col("value").alias("y")), "b")
-        links = staged(held.where(near("x", "y")).select("a", "b"), "line-links")
+        links = staged(held.where(alike("x", "y")).select("a", "b"), "line-links")
         return links.union(self.links_apart(met, texts, connected_components(links)))
 
     def links_apart(self, met: DataFrame, texts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -208,9 +287,10 @@ class LineDedup:
                     x = same[x]
                 return x
 
-            for one in (row for row in group if row.role == 0):
-                for row in group:
-                    if top(one.component) != top(row.component) and within_edits(one.value, row.value, edits):
+            words = [split_words(row.value) for row in group]
+            for one, of_one in zip(group, words):
+                for row, of_row in zip(group, words) if one.role == 0 else ():
+                    if top(one.component) != top(row.component) and near(one.value, row.value, edits, of_one, of_row):
                         same[top(one.component)] = top(row.component)
                         found.append((one.line, row.line))
             return pd.DataFrame(found, columns=["a", "b"], dtype="int64")

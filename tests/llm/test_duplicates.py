@@ -7,8 +7,8 @@ from itertools import combinations
 import pytest
 
 from ledgerline.llm.decontaminate import Decontaminator, words_hit
-from ledgerline.llm.lines import LineDedup, line_keys, within_edits
-from ledgerline.llm.minhash import MinHash
+from ledgerline.llm.lines import LineDedup, line_keys, near, passage_keys, within_edits, word_edits
+from ledgerline.llm.minhash import MinHash, Words
 
 SCHEMA = "doc_id long, text string, component string, row string"
 
@@ -81,6 +81,31 @@ def test_edit_distance_and_candidates_miss_nothing():
             assert set(sum(line_keys(longer, edits), [])) & set(line_keys(shorter, edits)[0])
 
 
+def test_lines_with_few_changed_words_share_a_passage():
+    draw, words = random.Random(9), Words()
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(5))
+    for _ in range(1500):
+        a = [word() for _ in range(draw.choice([draw.randint(10, 60), draw.randint(60, 900)]))]
+        b, edits = list(a), word_edits(len(a))
+        for i in range(edits):  # evenly spread, so that the runs between them are short
+            place = min(len(b) - 1, (i + 1) * len(a) // (edits + 1))
+            b[place : place + draw.randint(0, 1)] = [word()] * draw.randint(0, 1)
+        assert within_edits(a, b, edits)
+        keys, roles, places = passage_keys([" ".join(a), " ".join(b)], words)
+        x, y = ({(k, r) for k, r, p in zip(keys.tolist(), roles.tolist(), places.tolist()) if p == i} for i in (0, 1))
+        assert any(k == other and not (r and role) for k, r in x for other, role in y)
+
+
+def test_long_lines_with_a_changed_word_repeat(spark):
+    words = [f"word{i}" for i in range(45)]
+    line = lambda changed: " ".join(changed.get(i, w) for i, w in enumerate(words))
+    texts = [line({}), line({20: "another"}), line({5: "one", 30: "two"}), line({5: "a", 15: "b", 25: "c", 35: "d", 44: "e"})]
+    docs = spark.createDataFrame([(i, t, "a", "b") for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.n_repeated for r in LineDedup().report(docs).collect()} == {0: 0, 1: 1, 2: 1, 3: 0}
+    short = "one two three four five six seven eight nine ten eleven twelve"
+    assert near(short, short.replace("six", "too"), 2) and not near(short, short.replace("seven", "thousand"), 2)
+
+
 def test_short_lines_repeat_only_equal_ones(spark):
     texts = ["Rights reserved.\n\none", "two\n\nRights reserved.", "Rights reserved!\n\nthree"]
     docs = spark.createDataFrame([(i, t, "a", "b") for i, t in enumerate(texts)], SCHEMA)
