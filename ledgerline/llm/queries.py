@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import read_table, work_location
 
-from . import credentials, quality, sharding, token_counts, topk, warc
+from . import credentials, divergence, filter_audit, fingerprints, quality, sharding, token_counts, topk, warc
 from .bpe import ByteBPE
 from .common import read_ranks, tokenizer_file, utf8_size
 from .decontaminate import Decontaminator, words_hit
@@ -90,3 +90,20 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The importance weight of every document, and whether it is drawn into the sample."""
     return quality.resample(read_table(spark, tables_dir, "documents"), good_labels(spark, tables_dir), keep_rows=False)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes from every source, in each order of the filters."""
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    rows = filter_audit.filtered(read_table(spark, tables_dir, "documents"), labels, ["good", "toxic"])
+    return filter_audit.interactions(rows, "ABCDE", ["good", "toxic"])
+
+
+def diverging_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each source."""
+    return divergence.divergences(read_table(spark, tables_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its text after an edit, and their likeness."""
+    return fingerprints.edited_fingerprints(read_table(spark, tables_dir, "documents"))
