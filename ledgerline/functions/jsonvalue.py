@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,14 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with ``name``, evaluated once per row however often later expressions use it.
+
+    The optimizer copies a projected expression into every expression above it; it leaves a generator alone.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def object_fields(text: Column, schema: T.StructType) -> Column:
     """A struct with one VARIANT per declared field, or NULL when the text is not exactly one JSON object.
 

@@ -78,15 +78,18 @@ def product_totals(flat: DataFrame) -> DataFrame:
     )
 
 
-def daily_summary(enriched: DataFrame) -> DataFrame:
-    """Per (transaction_date, region, product): count, revenue, mean and promoted count, unrounded."""
-    agg = enriched.groupBy("transaction_date", "region", "product").agg(
+def daily_sums(enriched: DataFrame) -> DataFrame:
+    """What :func:`merged_daily_summary` needs of some rows, per (transaction_date, region, product)."""
+    return enriched.groupBy("transaction_date", "region", "product").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         _money_sum().alias("daily_revenue"),
         F.count("amount").alias("_n"),
         F.count_if(F.col("promotion_applied")).alias("promo_transactions"),
     )
-    return agg.select(
+
+
+def _daily_means(sums: DataFrame) -> DataFrame:
+    return sums.select(
         "transaction_date",
         "region",
         "product",
@@ -97,6 +100,21 @@ def daily_summary(enriched: DataFrame) -> DataFrame:
     )
 
 
+def daily_summary(enriched: DataFrame) -> DataFrame:
+    """Per (transaction_date, region, product): count, revenue, mean and promoted count, unrounded."""
+    return _daily_means(daily_sums(enriched))
+
+
+def merged_daily_summary(sums: DataFrame) -> DataFrame:
+    """The daily summary of all rows whose :func:`daily_sums` are in ``sums``."""
+    return _daily_means(sums.groupBy("transaction_date", "region", "product").agg(
+        F.sum("transaction_count").alias("transaction_count"),
+        _money_sum("daily_revenue").alias("daily_revenue"),
+        F.sum("_n").alias("_n"),
+        F.sum("promo_transactions").alias("promo_transactions"),
+    ))
+
+
 def value_counts(flat: DataFrame, dimensions=("product", "region")) -> DataFrame:
     """Row counts per value of each dimension, in one pass over the data.
 

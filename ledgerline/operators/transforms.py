@@ -21,12 +21,12 @@ def with_money(nested: DataFrame) -> DataFrame:
     return nested.withColumn("amount", to_money(F.col("amount")))
 
 
-def flatten_transactions(nested: DataFrame) -> DataFrame:
+def flatten_transactions(nested: DataFrame, keep=()) -> DataFrame:
     """Lift region, channel and promotion flag out of ``metadata``.
 
     One row per input row, in declared column order; the metadata fields are
     NULL when metadata is NULL.  A decimal amount is kept, a double one is
-    converted to decimal(18,2).
+    converted to decimal(18,2).  Columns in ``keep`` follow as they are.
     """
     amount = F.col("amount")
     if dict(nested.dtypes)["amount"] != "decimal(18,2)":
@@ -34,7 +34,7 @@ def flatten_transactions(nested: DataFrame) -> DataFrame:
     cols = [amount.alias(c) if c == "amount" else F.col(c) for c in SCALAR_FIELDS]
     cols += [F.col("metadata.region").alias("region"), F.col("metadata.channel").alias("channel"),
              F.col("metadata.promotion_applied").alias("promotion_applied")]
-    return nested.select(*cols)
+    return nested.select(*cols, *keep)
 
 
 def with_event_time(flat: DataFrame, column: str = "event_time") -> DataFrame:

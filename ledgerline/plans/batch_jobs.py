@@ -13,8 +13,8 @@ from ..operators.transforms import enrich_transactions, flatten_transactions
 from ..schemas import FLAT_COLUMNS, RAW_TRANSACTION
 from ..session import read_table, work_location
 from ..sinks import json_export
-from ..sinks.lake import read_lake, write_lake, write_partitioned
-from ..sources import catalog, json_files, reshard, topic
+from ..sinks.lake import read_lake, read_partitioned, write_lake, write_partitioned
+from ..sources import catalog, json_fields, json_files, reshard, topic
 from ..sources.records import flat_records, raw_records
 
 DATABASE = "retail"
@@ -168,23 +168,35 @@ def enrich(spark: SparkSession, records: DataFrame, target_path: str) -> DataFra
     """
     enriched = enrich_transactions(records)
     enriched_path = f"{target_path}/enriched"
-    write_partitioned(enriched, enriched_path, keys=("region", "transaction_date"), dynamic=True)
-    back = spark.read.schema(enriched.schema).parquet(enriched_path).select(*enriched.columns)
+    keys = ("region", "transaction_date")
+    write_partitioned(enriched, enriched_path, keys=keys, dynamic=True)
+    back = read_partitioned(spark, enriched_path, enriched.schema, keys)
     reports.daily_summary(back).write.mode("overwrite").parquet(f"{target_path}/daily_summary")
     return back
 
 
+def etl_enrich(spark: SparkSession, database: str, table: str, target_path: str) -> DataFrame:
+    """Enrich every row of an existing catalog table; a missing database or table is an error."""
+    return enrich(spark, catalog.scan_catalog_table(spark, database, table, FLAT_COLUMNS), target_path)
+
+
 def etl_enrich_job(spark: SparkSession, tables_dir: str, job_name: str = "etl_enrich",
                    target_path: str | None = None, database: str | None = None) -> DataFrame:
-    """Reads the records through the catalog, then enriches them.
+    """Registers the records in the catalog, then enriches the table.
 
     The lake table goes to ``database``, by default one named after the target location.
     """
     base = target_path or work_location(spark, job_name)
     database = database or f"{DATABASE}_{zlib.crc32(base.encode()):08x}"
     register_lake(spark, tables_dir, base, database, TABLE)
-    records = catalog.scan_catalog_table(spark, database, TABLE, FLAT_COLUMNS)
-    return enrich(spark, records, f"{base}/out")
+    return etl_enrich(spark, database, TABLE, f"{base}/out")
+
+
+def discover_json_fields_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and JSON types of the topic's messages and of the landing files' elements."""
+    files = reshard.split_json_files(read_table(spark, tables_dir, "txn_json_files"))
+    elements = files.where(F.col("element_index").isNotNull() & F.col("layout").isNotNull()).select(F.col("element_json").cast("binary"))
+    return json_fields.discover_fields({"topic": read_table(spark, tables_dir, "txn_messages").select("value"), "files": elements})
 
 
 # ---- topic --------------------------------------------------------------------------
@@ -200,12 +212,11 @@ def encode_messages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bad_messages_job(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Clean rows and quarantine written separately; returns the quarantine."""
     out = output_path or work_location(spark, "quarantine")
-    checked = M.validate_messages(read_table(spark, tables_dir, "txn_messages"))
+    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    checked = M.validate_messages(read_table(spark, tables_dir, "txn_messages")).withColumn("_outcome", outcome)
     # One pass over the topic: every checked message lands once, split by outcome.
-    checked.withColumn("_outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")).write.mode(
-        "overwrite"
-    ).partitionBy("_outcome").parquet(f"{out}/checked")
-    staged = spark.read.parquet(f"{out}/checked")
+    checked.write.mode("overwrite").partitionBy("_outcome").parquet(f"{out}/checked")
+    staged = spark.read.schema(checked.schema).parquet(f"{out}/checked")
     M.clean_rows(staged.where(F.col("_outcome") == "clean")).write.mode("overwrite").parquet(f"{out}/clean")
     return M.quarantine_rows(staged.where(F.col("_outcome") == "quarantine"))
 

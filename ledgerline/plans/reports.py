@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import query_tool, rankings, reports, trends
 from ..operators.filters import filter_amount_range, filter_date_range, filter_equals
+from ..operators.retention import customer_retention
 from ..operators.transforms import dedupe_transactions, with_event_date
 from ..schemas import FLAT_COLUMNS
 from ..sources.records import flat_records, raw_records
@@ -169,3 +170,7 @@ def answer_tool_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "tool_requests"), flat_records(spark, tables_dir),
         read_table(spark, tables_dir, "doc_vectors"),
     )
+
+
+def customer_retention_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_retention(raw_records(spark, tables_dir))

@@ -58,18 +58,26 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
+def located(spark: SparkSession, path: str):
+    """The file system that holds ``path``, of any kind that Hadoop can reach, and the path there."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, p = located(spark, path)
     return files.exists(p) and files.getFileStatus(p).isDirectory()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system Hadoop can reach."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    files, p = located(spark, path)
+    return files.exists(p)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority that listed files show."""
+    files, p = located(spark, path)
+    return files.makeQualified(p).toString()
 
 
 def ship_by_value(module) -> None:
