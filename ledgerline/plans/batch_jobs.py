@@ -157,7 +157,9 @@ def evolve_table_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_partitioned(flat2, lake, mode="append")
     vanished = catalog.evolve_table(spark, database, TABLE, lake)
     vanished.write.mode("overwrite").parquet(f"{base}/vanished_partitions")
-    return catalog.scan_catalog_table(spark, database, TABLE, FLAT_COLUMNS + list(EXTRA_FIELDS))
+    rows = catalog.scan_catalog_table(spark, database, TABLE)
+    absent = {c: F.lit(None).cast("string") for c in EXTRA_FIELDS if c not in rows.columns}  # no message had them
+    return rows.withColumns(absent).select(*FLAT_COLUMNS, *EXTRA_FIELDS)
 
 
 def enrich(spark: SparkSession, records: DataFrame, target_path: str) -> DataFrame:

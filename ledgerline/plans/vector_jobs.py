@@ -81,7 +81,10 @@ def store_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- search ----------------------------------------------------------------------------
 
-def knn_exact_table(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def knn_exact_table(spark: SparkSession, tables_dir: str, k: int = 5, rejected_path: str | None = None) -> DataFrame:
+    """Hits among all valid store rows; the rejected ones are listed in ``rejected_path``."""
+    _, bad = retrieval.knn_candidates(read_table(spark, tables_dir, "doc_vectors"))
+    bad.write.mode("overwrite").parquet(rejected_path or work_location(spark, "rejected_vectors"))
     return retrieval.knn_exact(read_table(spark, tables_dir, "doc_vectors"),
                                read_table(spark, tables_dir, "search_requests"), k)
 
@@ -100,7 +103,8 @@ def knn_approx_job(spark: SparkSession, tables_dir: str, k: int = 5, nprobe: int
     """Builds the index when no ``index_path`` is given, then searches it."""
     if index_path is None:
         index_path = work_location(spark, "ivf_index")
-        ivf.build_index(read_table(spark, tables_dir, "doc_vectors"), index_path)
+        _, bad = ivf.build_index(read_table(spark, tables_dir, "doc_vectors"), index_path)
+        bad.write.mode("overwrite").parquet(f"{index_path}/rejected")
     queries = retrieval.knn_queries(read_table(spark, tables_dir, "search_requests"), k)
     return ivf.search(spark, index_path, queries, nprobe)
 

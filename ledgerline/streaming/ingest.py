@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.messages import flat_from_messages, undecodable
+from ..schemas import FLAT_TRANSACTION
+from ..sinks.lake import LAKE_PARTITIONS, read_partitioned, with_folder_values
 from ..sources import json_files
 from .common import with_trigger
 
@@ -35,11 +38,18 @@ def start_ingest_lake(messages: DataFrame, lake_path: str, quarantine_path: str,
     exactly-once file sink, so stopping and restarting anywhere neither loses
     nor duplicates a row.
     """
-    lake = _file_sink(flat_from_messages(messages), lake_path, f"{checkpoint}/lake", trigger, ("region", "product"))
+    rows = with_folder_values(flat_from_messages(messages), LAKE_PARTITIONS)
+    lake = _file_sink(rows, lake_path, f"{checkpoint}/lake", trigger, LAKE_PARTITIONS)
     bad = _file_sink(undecodable(messages), quarantine_path, f"{checkpoint}/quarantine", trigger)
     return [lake, bad]
 
 
+def read_stream_lake(spark: SparkSession, lake_path: str) -> DataFrame:
+    """The rows that :func:`start_ingest_lake` landed, each with its partition and offset."""
+    schema = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()), *FLAT_TRANSACTION.fields])
+    return read_partitioned(spark, lake_path, schema, LAKE_PARTITIONS)
+
+
 def start_dedupe(messages: DataFrame, path: str, checkpoint: str, horizon: str = DEDUPE_HORIZON,
                  trigger: str | None = None) -> StreamingQuery:
     """Drop copies (equal key and value bytes) arriving within ``horizon`` of broker time of the first.
