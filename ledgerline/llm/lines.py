@@ -10,8 +10,9 @@ nothing is left of a copied document.  Shorter blank lines always stay.
 Candidates within ``edits`` come from a segment-partition join.  A line cut into ``edits + 1`` segments keeps at least
 one of them whole under ``edits`` edits, so each line is indexed by its segments and probes, for each
 length that a partner may have, the few substrings where such a segment can lie.  Lines with few changed
-words share a long run of words: of each window of such a run the passage with the smallest hash is a key,
-so near lines have one in common.  Candidates are verified with a bit-parallel edit distance, over
+words differ in few of their grams of ``GRAM`` words.  Grams are put in one order for the whole corpus, rare ones first: near
+lines then share one among the first of each, one more than the changes can touch.  Passages that many unlike lines
+hold come last and are hardly ever looked up.  Candidates are verified with a bit-parallel edit distance, over
 characters or words and the band of ``2 * edits + 1`` diagonals.
 
 A bucket's lines are first held against one of them; pairs of lines that are then still in different
@@ -23,8 +24,6 @@ text count as one document.  Lines are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -33,15 +32,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import staged
+from .common import shipped, staged
 from .components import connected_components
 from .minhash import Words, mixed
 
 BLOCK = 512  # lines of a bucket that are compared at a time
 SHARE = 20  # one word in so many may differ
-LEVELS = [9]  # the smallest numbers of words of each class of lengths; near lines are in one class or in neighbours
-while LEVELS[-1] < 1 << 31:
-    LEVELS.append(LEVELS[-1] * 5 // 4 + 1)
+FEWEST = 10  # words of a line in which one may differ
+GRAM = 3
+SLOTS = 1 << 17  # counters by which grams are told to be rare or common; they only set an order
+AT_ONCE = 200_000  # keys that a task holds before it passes them on
 
 
 def signed(value: int) -> int:
@@ -80,49 +80,59 @@ def key(length: int, i: int, part: str) -> int:
 
 def word_edits(n: int) -> int:
     """How many words may differ if the longer line has ``n``."""
-    return max(n // SHARE, int(n >= 10))
-
-
-def shared_run(level: int) -> int:
-    """The number of words in a row that near lines share at least, if the longer one has ``LEVELS[level]`` or more."""
-    n = LEVELS[level]
-    edits = max(1, n // SHARE)
-    return -(-min(n - 1, SHARE - 1) // 2) if n < SHARE else -(-(SHARE - 1) * edits // (edits + 1))
-
-
-def passage_keys(lines: list[str], words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of the lines' passages, their roles (0: indexed, 1: probes for shorter lines), and the places of their lines."""
-    hashes, levels = [], defaultdict(list)
-    for i, line in enumerate(lines):
-        found = line.encode("utf-8", "surrogatepass").split()
-        n = len(found)
-        hashes.append(np.fromiter(map(words.__getitem__, found), np.uint64, n) if n >= LEVELS[0] else None)
-        if n >= LEVELS[0]:
-            own, lower = bisect_right(LEVELS, n) - 1, bisect_right(LEVELS, n - word_edits(n)) - 1
-            levels[own].append((i, 0))
-            if 0 <= lower < own:
-                levels[lower].append((i, 1))
-    keys, roles, places = [np.empty(0, np.int64)], [np.empty(0, np.int8)], [np.empty(0, np.int64)]
-    for level, members in levels.items():
-        run = shared_run(level)
-        width = run // 2 + 1
-        flat = np.concatenate([hashes[i] for i, _ in members])
-        member = np.repeat(np.arange(len(members)), [len(hashes[i]) for i, _ in members])
-        passages = np.full(len(flat) - width + 1, level, np.uint64)
-        for k in range(width):
-            passages = mixed(passages + flat[k : k + len(passages)])
-        n = len(flat) - run + 1
-        least = passages[:n]
-        for k in range(1, run - width + 1):
-            least = np.minimum(least, passages[k : k + n])
-        whole = member[:n] == member[run - 1 :]  # the window lies in one line
-        least, member = least[whole], member[:n][whole]
-        new = np.r_[True, (least[1:] != least[:-1]) | (member[1:] != member[:-1])]
-        place, role = np.array(members).T
-        keys.append(least[new].view(np.int64))
-        roles.append(role[member[new]].astype(np.int8))
-        places.append(place[member[new]])
-    return np.concatenate(keys), np.concatenate(roles), np.concatenate(places)
+    return max(n // SHARE, int(n >= FEWEST))
+
+
+def grams(lines: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every ``GRAM`` words in a row of each line (given by its words' hashes), and the places of their lines."""
+    flat = np.concatenate([*lines, np.zeros(GRAM, np.uint64)])
+    member = np.repeat(np.arange(len(lines) + 1), [*map(len, lines), GRAM])
+    n = len(flat) - GRAM + 1
+    found = flat[:n]
+    for k in range(1, GRAM):
+        found = mixed(found + flat[k : k + n])
+    whole = (member[:n] == member[GRAM - 1 :]) & (member[:n] < len(lines))
+    return found[whole], member[:n][whole]
+
+
+def rare_grams(lines: list[np.ndarray], common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's first grams by ``common`` (how common each slot of grams is, from 0 to 255), and the places of their lines.
+
+    A line of n words that is near a longer one differs from it in at most ``word_edits`` of the longer one's length, and
+    each such edit touches at most ``GRAM`` grams.
+    """
+    found, member = grams(lines)
+    order = np.argsort(member.astype(np.uint64) << np.uint64(44) | common[found % np.uint64(SLOTS)].astype(np.uint64) << np.uint64(36) | found >> np.uint64(28))
+    found, member = found[order], member[order]
+    new = np.r_[True, (found[1:] != found[:-1]) | (member[1:] != member[:-1])][: len(found)]
+    found, member = found[new], member[new]
+    touched = np.array([GRAM * word_edits(len(line) + len(line) // (SHARE - 1) + 1) for line in lines])
+    place = np.arange(len(member)) - np.searchsorted(member, member)
+    first = place <= touched[member]
+    return found[first].view(np.int64), member[first]
+
+
+def word_hashes(line: str, words: Words) -> np.ndarray | None:
+    """The hashes of a line's words, if it has enough of them for one to differ."""
+    found = line.encode("utf-8", "surrogatepass").split()
+    return np.fromiter(map(words.__getitem__, found), np.uint64, len(found)) if len(found) >= FEWEST else None
+
+
+class Fresh:
+    """The lines of texts that a task hasn't met before, with their hashes (as xxhash64() in SQL); remembers a bounded number."""
+
+    def __init__(self, shortest: int):
+        self.shortest, self.seen = shortest, set()
+
+    def lines(self, text: str | None) -> Iterator[tuple[str, int]]:
+        for line in text.split("\n") if text else ():
+            if len(line) >= self.shortest:
+                id_ = signed(xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass"), seed=42))
+                if id_ not in self.seen:
+                    if len(self.seen) > 500_000:
+                        self.seen.clear()
+                    self.seen.add(id_)
+                    yield line, id_
 
 
 def split_words(line: str) -> tuple[list[bytes], set[bytes]]:
@@ -138,7 +148,7 @@ def near(x: str, y: str, edits: int, of_x: tuple | None = None, of_y: tuple | No
         return False
     if within_edits(x, y, edits):
         return True
-    return n >= 10 and within_edits(a, b, word_edits(n)) and (n >= SHARE or within_edits(x, y, max(len(x), len(y)) // SHARE))
+    return n >= FEWEST and within_edits(a, b, word_edits(n)) and (n >= SHARE or within_edits(x, y, max(len(x), len(y)) // SHARE))
 
 
 def within_edits(x: Sequence, y: Sequence, edits: int) -> bool:
@@ -184,34 +194,60 @@ class LineDedup:
         lines = docs.select("id", F.xxhash64("text").alias("mark"), F.posexplode(F.split("text", "\n", -1)).alias("position", "value"))
         return lines.where((F.length("value") >= self.shortest) | F.col("value").rlike(r"\S")).withColumn("line", F.xxhash64("value"))
 
+    def commonness(self, docs: DataFrame) -> np.ndarray:
+        """How common the grams of each slot are, from 0 to 255 in equal ratios."""
+        shortest = self.shortest
+
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            fresh, words, counts, held, n = Fresh(shortest), Words(), np.zeros(SLOTS, np.int64), [], 0
+            for batch in batches:
+                for text in batch["text"].tolist():
+                    for line, _ in fresh.lines(text):
+                        if (hashes := word_hashes(line, words)) is not None:
+                            held.append(hashes)
+                            n += len(hashes)
+                    if n > AT_ONCE:
+                        counts += np.bincount(grams(held)[0] % np.uint64(SLOTS), minlength=SLOTS)
+                        held, n = [], 0
+            counts += np.bincount(grams(held)[0] % np.uint64(SLOTS), minlength=SLOTS)
+            slots = np.flatnonzero(counts)
+            yield pd.DataFrame({"slot": slots, "n": counts[slots]})
+
+        found = docs.select("text").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n")).toArrow()  # SLOTS rows at most
+        total = np.zeros(SLOTS)
+        total[found.column(0).to_numpy()] = found.column(1).to_numpy()
+        return np.minimum(255, 8 * np.log2(1 + total)).astype(np.uint8)
+
     def buckets(self, docs: DataFrame) -> DataFrame:
         """Pairs (a, b) of each bucket's lines with its first, and the members (b null) of buckets of three or more."""
         edits, shortest = self.edits, self.shortest
+        common = shipped(docs.sparkSession, {"common": self.commonness(docs)})
 
         def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            seen: set[int] = set()
-            words = Words()
+            fresh, words = Fresh(shortest), Words()
+            found, roles, ids, long, long_ids = [], [], [], [], []
+
+            def handed_out() -> pd.DataFrame:
+                rare, places = rare_grams(long, common.value["common"])
+                table = pd.DataFrame({"key": np.r_[np.array(found, np.int64), rare], "role": np.r_[np.array(roles, np.int8), np.zeros(len(rare), np.int8)],
+                                      "line": np.r_[np.array(ids, np.int64), np.array(long_ids, np.int64)[places]]})
+                for held in (found, roles, ids, long, long_ids):
+                    held.clear()
+                return table
+
             for batch in batches:
-                found, lines, indexed, fresh, ids = [], [], [], [], []
                 for text in batch["text"].tolist():
-                    for line in text.split("\n") if text else ():
-                        if len(line) < shortest:
-                            continue
-                        id_ = signed(xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass"), seed=42))  # as xxhash64() in SQL
-                        if id_ in seen:
-                            continue
-                        if len(seen) > 500_000:
-                            seen.clear()
-                        seen.add(id_)
-                        fresh.append(line)
-                        ids.append(id_)
+                    for line, id_ in fresh.lines(text):
                         own, probes = line_keys(line, edits)
                         found += own + probes
-                        lines += [id_] * (len(own) + len(probes))
-                        indexed += [0] * len(own) + [1] * len(probes)
-                passages, roles, places = passage_keys(fresh, words)
-                yield pd.DataFrame({"key": np.r_[np.array(found, np.int64), passages], "role": np.r_[np.array(indexed, np.int8), roles],
-                                    "line": np.r_[np.array(lines, np.int64), np.array(ids, np.int64)[places]]})
+                        roles += [0] * len(own) + [1] * len(probes)
+                        ids += [id_] * (len(own) + len(probes))
+                        if (hashes := word_hashes(line, words)) is not None:
+                            long.append(hashes)
+                            long_ids.append(id_)
+                        if len(found) > AT_ONCE:
+                            yield handed_out()
+            yield handed_out()
 
         def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             last_key, first, second, told = None, None, None, False

@@ -4,10 +4,11 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from ledgerline.llm.decontaminate import Decontaminator, words_hit
-from ledgerline.llm.lines import LineDedup, line_keys, near, passage_keys, within_edits, word_edits
+from ledgerline.llm.lines import SLOTS, LineDedup, line_keys, near, rare_grams, within_edits, word_edits, word_hashes
 from ledgerline.llm.minhash import MinHash, Words
 
 SCHEMA = "doc_id long, text string, component string, row string"
@@ -81,19 +82,48 @@ def test_edit_distance_and_candidates_miss_nothing():
             assert set(sum(line_keys(longer, edits), [])) & set(line_keys(shorter, edits)[0])
 
 
-def test_lines_with_few_changed_words_share_a_passage():
+def test_lines_with_few_changed_words_share_a_rare_gram():
     draw, words = random.Random(9), Words()
-    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(5))
-    for _ in range(1500):
-        a = [word() for _ in range(draw.choice([draw.randint(10, 60), draw.randint(60, 900)]))]
-        b, edits = list(a), word_edits(len(a))
-        for i in range(edits):  # evenly spread, so that the runs between them are short
-            place = min(len(b) - 1, (i + 1) * len(a) // (edits + 1))
-            b[place : place + draw.randint(0, 1)] = [word()] * draw.randint(0, 1)
-        assert within_edits(a, b, edits)
-        keys, roles, places = passage_keys([" ".join(a), " ".join(b)], words)
-        x, y = ({(k, r) for k, r, p in zip(keys.tolist(), roles.tolist(), places.tolist()) if p == i} for i in (0, 1))
-        assert any(k == other and not (r and role) for k, r in x for other, role in y)
+    common = np.random.default_rng(9).integers(0, 256, SLOTS).astype(np.uint8)
+    for letters in ("ab", "abcdefgh"):
+        word = lambda: "".join(draw.choice(letters) for _ in range(5))
+        for _ in range(1500):
+            a = [word() for _ in range(draw.choice([draw.randint(10, 60), draw.randint(60, 900)]))]
+            b, edits = list(a), word_edits(len(a))
+            for i in range(edits):  # evenly spread, so that they touch most grams
+                place = min(len(b) - 1, (i + 1) * len(a) // (edits + 1))
+                b[place : place + draw.randint(0, 1)] = [word()] * draw.randint(0, 1)
+            assert within_edits(a, b, edits)
+            if len(b) >= 10:
+                keys, places = rare_grams([word_hashes(" ".join(x), words) for x in (a, b)], common)
+                assert set(keys[places == 0]) & set(keys[places == 1])
+
+
+def test_line_classes_equal_all_pairs(spark):
+    """Lines of 3 to 60 made-up words, each with some near copies, and a passage that unlike lines share."""
+    draw = random.Random(12)
+    word = lambda: "".join(draw.choice("abcdefghij") for _ in range(draw.randint(2, 9)))
+    passage, lines = [word() for _ in range(30)], []
+    for i in range(60):
+        base = [word() for _ in range(draw.choice([3, 8, 12, 25, 60]))] + passage * (i % 3 == 0)
+        for _ in range(4):
+            copy = list(base)
+            for _ in range(draw.randint(0, 3)):
+                copy[draw.randrange(len(copy))] = word()
+            lines.append(" ".join(copy))
+            text = lines[-1]
+            place = draw.randrange(len(text))
+            lines.append(text[:place] + draw.choice(["", "x", " "]) + text[place + 1 :])
+            base = copy if draw.random() < 0.5 else base
+    lines = [x for x in dict.fromkeys(lines) if len(x) >= 30]
+    label = components(range(len(lines)), [(a, b) for a, b in combinations(range(len(lines)), 2) if near(lines[a], lines[b], 2)])
+    docs = spark.createDataFrame([(i, x, "a", "b") for i, x in enumerate(lines)], SCHEMA)
+    got = {r.id: r.line_class for r in LineDedup().repeats(docs).collect()}
+    assert set(got) == {i for i in label if label[i] != i}
+    classes = {}
+    for i, class_ in got.items():
+        assert classes.setdefault(label[i], class_) == class_
+    assert len(set(classes.values())) == len(classes) > 20
 
 
 def test_long_lines_with_a_changed_word_repeat(spark):
