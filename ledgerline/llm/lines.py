@@ -16,7 +16,8 @@ hold come last and are hardly ever looked up.  Candidates are verified with a bi
 characters or words and the band of ``2 * edits + 1`` diagonals.
 
 A bucket's lines are first held against one of them; pairs of lines that are then still in different
-classes are compared in blocks, so no link is lost and no bucket is expanded into all its pairs.
+classes are compared in blocks, each pair in the first bucket that both are in.  No link is lost, and no bucket is expanded
+into all its pairs.
 
 Null and blank texts have no lines to repeat and stay as they are.  Rows that are equal in id and
 text count as one document.  Lines are told apart by 64-bit hashes.
@@ -34,48 +35,71 @@ from pyspark.sql import functions as F
 
 from .common import shipped, staged
 from .components import connected_components
-from .minhash import Words, mixed
+from .minhash import mixed
 
-BLOCK = 512  # lines of a bucket that are compared at a time
+BLOCK = 1024  # lines of a bucket that are compared at a time
+WORD_SLOTS = 1024
 SHARE = 20  # one word in so many may differ
 FEWEST = 10  # words of a line in which one may differ
-GRAM = 3
+GRAM = 5
 SLOTS = 1 << 17  # counters by which grams are told to be rare or common; they only set an order
-AT_ONCE = 200_000  # keys that a task holds before it passes them on
+AT_ONCE = 500_000  # characters whose keys a task makes at a time
 
 
 def signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def segment_bounds(length: int, edits: int) -> list[tuple[int, int]]:
-    """Start and length of each of ``edits + 1`` segments of nearly equal length."""
-    short, longer = divmod(length, edits + 1)
-    bounds, start = [], 0
-    for i in range(edits + 1):
-        size = short + (i >= edits + 1 - longer)
-        bounds.append((start, size))
-        start += size
-    return bounds
-
-
-def line_keys(line: str, edits: int) -> tuple[list[int], list[int]]:
-    """The buckets that a line is indexed in, and those that it probes for lines that are as long or shorter."""
-    n = len(line)
-    own = [key(n, i, line[a : a + size]) for i, (a, size) in enumerate(segment_bounds(n, edits))]
-    probes = []
-    for length in range(max(edits + 1, n - edits), n + 1):
-        more = n - length
-        for i, (a, size) in enumerate(segment_bounds(length, edits)):
-            # Counted from either end, at most i (or edits - i) edits lie before (or behind) the segment.
-            low = max(0, a - i, a + more - (edits - i))
-            high = min(n - size, a + i, a + more + (edits - i))
-            probes += [key(length, i, line[start : start + size]) for start in range(low, high + 1) if more or start != a]
-    return own, probes
+class Hashes:
+    """Hashes of any parts of some lines, from running sums over their characters."""
+
+    BASE = 0x9E3779B97F4A7C15
+
+    def __init__(self, lines: list[str]):
+        self.length = np.array([len(line) for line in lines], np.int64)
+        self.start = np.cumsum(self.length) - self.length
+        self.chars = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
+        powers = lambda base: np.cumprod(np.r_[np.uint64(1), np.full(len(self.chars), base, np.uint64)])
+        self.back = powers(pow(self.BASE, -1, 1 << 64))
+        self.sums = np.r_[np.uint64(0), np.cumsum(mixed(self.chars + np.uint64(1 << 40)) * powers(self.BASE)[:-1])]
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[end] - self.sums[start]) * self.back[start])
+
+    def words(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each word, and the place of its line, for lines with enough words for one to differ."""
+        inside = ~((self.chars == 32) | ((self.chars >= 9) & (self.chars <= 13)))
+        fresh = np.zeros(len(inside) + 1, bool)  # where a line begins
+        fresh[self.start] = fresh[-1] = True
+        starts = np.flatnonzero(inside & (fresh[:-1] | ~np.r_[False, inside[:-1]]))
+        ends = np.flatnonzero(inside & (fresh[1:] | ~np.r_[inside[1:], False])) + 1
+        member = np.searchsorted(self.start, starts, side="right") - 1
+        enough = np.bincount(member, minlength=len(self.start))[member] >= FEWEST
+        return self.of(starts[enough], ends[enough]), member[enough]
 
 
-def key(length: int, i: int, part: str) -> int:
-    return signed(xxhash.xxh3_64_intdigest(part.encode("utf-8", "surrogatepass"), seed=length * 64 + i))
+def segment_keys(hashes: Hashes, edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the buckets that lines are in, their roles, and the places of their lines.
+
+    Role 0: a line is indexed by each of its ``edits + 1`` segments of nearly equal length; 1: it probes for lines that are as
+    long or shorter.  Lines must be longer than ``edits``.
+    """
+    n, every = hashes.length, np.arange(len(hashes.length))
+    keys, roles, places = [], [], []
+    for more in range(edits + 1):  # characters that the partner lacks
+        short, longer = np.divmod(n - more, edits + 1)
+        for i in range(edits + 1):
+            size = short + (i >= edits + 1 - longer)
+            own = i * short + np.maximum(0, i - (edits + 1 - longer))
+            # Counted from either end, at most i (or edits - i) edits lie before (or behind) the segment.
+            for shift in range(max(-i, more - (edits - i)), min(i, more + edits - i) + 1):
+                start = own + shift
+                fits = every[(start >= 0) & (start + size <= n)]
+                start = (start + hashes.start)[fits]
+                keys.append(mixed(hashes.of(start, start + size[fits]) + (n[fits] - more).astype(np.uint64) * np.uint64(64) + np.uint64(i)))
+                roles.append(np.full(len(fits), int(more > 0 or shift != 0), np.int8))
+                places.append(fits)
+    return np.concatenate(keys).view(np.int64), np.concatenate(roles), np.concatenate(places)
 
 
 def word_edits(n: int) -> int:
@@ -83,41 +107,34 @@ def word_edits(n: int) -> int:
     return max(n // SHARE, int(n >= FEWEST))
 
 
-def grams(lines: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every ``GRAM`` words in a row of each line (given by its words' hashes), and the places of their lines."""
-    flat = np.concatenate([*lines, np.zeros(GRAM, np.uint64)])
-    member = np.repeat(np.arange(len(lines) + 1), [*map(len, lines), GRAM])
-    n = len(flat) - GRAM + 1
-    found = flat[:n]
+def grams(words: np.ndarray, member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every ``GRAM`` words in a row of each line, and the places of their lines."""
+    n = max(0, len(words) - GRAM + 1)
+    found = words[:n]
     for k in range(1, GRAM):
-        found = mixed(found + flat[k : k + n])
-    whole = (member[:n] == member[GRAM - 1 :]) & (member[:n] < len(lines))
+        found = mixed(found + words[k : k + n])
+    whole = member[:n] == member[GRAM - 1 :]
     return found[whole], member[:n][whole]
 
 
-def rare_grams(lines: list[np.ndarray], common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def rare_grams(words: np.ndarray, member: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each line's first grams by ``common`` (how common each slot of grams is, from 0 to 255), and the places of their lines.
 
     A line of n words that is near a longer one differs from it in at most ``word_edits`` of the longer one's length, and
     each such edit touches at most ``GRAM`` grams.
     """
-    found, member = grams(lines)
+    n = np.bincount(member)
+    longest = n + n // (SHARE - 1) + 1
+    touched = GRAM * np.maximum(longest // SHARE, 1)
+    found, member = grams(words, member)
     order = np.argsort(member.astype(np.uint64) << np.uint64(44) | common[found % np.uint64(SLOTS)].astype(np.uint64) << np.uint64(36) | found >> np.uint64(28))
     found, member = found[order], member[order]
     new = np.r_[True, (found[1:] != found[:-1]) | (member[1:] != member[:-1])][: len(found)]
     found, member = found[new], member[new]
-    touched = np.array([GRAM * word_edits(len(line) + len(line) // (SHARE - 1) + 1) for line in lines])
-    place = np.arange(len(member)) - np.searchsorted(member, member)
-    first = place <= touched[member]
+    first = np.arange(len(member)) - np.searchsorted(member, member) <= touched[member]
     return found[first].view(np.int64), member[first]
 
 
-def word_hashes(line: str, words: Words) -> np.ndarray | None:
-    """The hashes of a line's words, if it has enough of them for one to differ."""
-    found = line.encode("utf-8", "surrogatepass").split()
-    return np.fromiter(map(words.__getitem__, found), np.uint64, len(found)) if len(found) >= FEWEST else None
-
-
 class Fresh:
     """The lines of texts that a task hasn't met before, with their hashes (as xxhash64() in SQL); remembers a bounded number."""
 
@@ -134,6 +151,21 @@ class Fresh:
                     self.seen.add(id_)
                     yield line, id_
 
+    def chunks(self, batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[str], list[int]]]:
+        """Lines and their hashes, about ``AT_ONCE`` characters at a time."""
+        lines, ids, n = [], [], 0
+        for batch in batches:
+            for text in batch["text"].tolist():
+                for line, id_ in self.lines(text):
+                    lines.append(line)
+                    ids.append(id_)
+                    n += len(line)
+                    if n >= AT_ONCE:
+                        yield lines, ids
+                        lines, ids, n = [], [], 0
+        if lines:
+            yield lines, ids
+
 
 def split_words(line: str) -> tuple[list[bytes], set[bytes]]:
     found = line.encode("utf-8", "surrogatepass").split()
@@ -183,6 +215,46 @@ def within_edits(x: Sequence, y: Sequence, edits: int) -> bool:
     return bool(reached[-1] >> (edits + len(y) - len(x)) & 1)
 
 
+def maybe_near(words: list[tuple[list[bytes], set[bytes]]], edits: int, pairs: np.ndarray) -> np.ndarray:
+    """Those ``pairs`` of lines (given by their ``split_words``) that may be near, as few of their words differ.
+
+    Words are counted in slots; those that share one only make lines look nearer.
+    """
+    counts = np.zeros((len(words), WORD_SLOTS), np.int32)
+    for i, (found, _) in enumerate(words):
+        counts[i] = np.bincount([hash(word) % WORD_SLOTS for word in found], minlength=WORD_SLOTS)
+    n = np.array([len(found) for found, _ in words])
+    most = np.maximum(max(2 * edits, 1), np.maximum(n[:, None], n) // SHARE)
+    held = (counts > 0).astype(np.float32)
+    apart = held.sum(axis=1)[:, None] - held @ held.T
+    pairs = pairs & (np.maximum(apart, apart.T) <= most)
+    a, b = np.nonzero(pairs)
+    for start in range(0, len(a), 4096):
+        x, y = a[start : start + 4096], b[start : start + 4096]
+        more = counts[x] - counts[y]
+        apart = np.maximum(np.maximum(more, 0).sum(axis=1), np.maximum(-more, 0).sum(axis=1))
+        pairs[x, y] = apart <= most[x, y]
+    return pairs
+
+
+def met_before(key: int, keys: list[np.ndarray], indexed: list[np.ndarray]) -> np.ndarray:
+    """A matrix of the pairs of lines that are compared in a bucket with a smaller key; ``indexed``: whether each key is a line's own."""
+    member = np.repeat(np.arange(len(keys)), [len(x) for x in keys])
+    flat, own = np.concatenate(keys), np.concatenate(indexed)
+    names, flat_place = np.unique(flat[flat < key], return_inverse=True)
+    member, own = member[flat < key], own[flat < key]
+    met = np.zeros((len(keys), len(keys)), bool)
+    for start in range(0, len(names), 4096):
+        some = (flat_place >= start) & (flat_place < start + 4096)
+        every = np.zeros((len(keys), min(4096, len(names) - start)), np.float32)
+        first = every.copy()
+        every[member[some], flat_place[some] - start] = 1
+        first[member[some & own], flat_place[some & own] - start] = 1
+        common = first @ every.T > 0
+        met |= common | common.T
+    return met
+
+
 class LineDedup:
     def __init__(self, edits: int = 2, shortest: int = 30):
         if shortest <= 2 * edits:
@@ -199,17 +271,9 @@ class LineDedup:
         shortest = self.shortest
 
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            fresh, words, counts, held, n = Fresh(shortest), Words(), np.zeros(SLOTS, np.int64), [], 0
-            for batch in batches:
-                for text in batch["text"].tolist():
-                    for line, _ in fresh.lines(text):
-                        if (hashes := word_hashes(line, words)) is not None:
-                            held.append(hashes)
-                            n += len(hashes)
-                    if n > AT_ONCE:
-                        counts += np.bincount(grams(held)[0] % np.uint64(SLOTS), minlength=SLOTS)
-                        held, n = [], 0
-            counts += np.bincount(grams(held)[0] % np.uint64(SLOTS), minlength=SLOTS)
+            counts = np.zeros(SLOTS, np.int64)
+            for lines, _ in Fresh(shortest).chunks(batches):
+                counts += np.bincount((grams(*Hashes(lines).words())[0] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
             slots = np.flatnonzero(counts)
             yield pd.DataFrame({"slot": slots, "n": counts[slots]})
 
@@ -224,30 +288,11 @@ class LineDedup:
         common = shipped(docs.sparkSession, {"common": self.commonness(docs)})
 
         def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            fresh, words = Fresh(shortest), Words()
-            found, roles, ids, long, long_ids = [], [], [], [], []
-
-            def handed_out() -> pd.DataFrame:
-                rare, places = rare_grams(long, common.value["common"])
-                table = pd.DataFrame({"key": np.r_[np.array(found, np.int64), rare], "role": np.r_[np.array(roles, np.int8), np.zeros(len(rare), np.int8)],
-                                      "line": np.r_[np.array(ids, np.int64), np.array(long_ids, np.int64)[places]]})
-                for held in (found, roles, ids, long, long_ids):
-                    held.clear()
-                return table
-
-            for batch in batches:
-                for text in batch["text"].tolist():
-                    for line, id_ in fresh.lines(text):
-                        own, probes = line_keys(line, edits)
-                        found += own + probes
-                        roles += [0] * len(own) + [1] * len(probes)
-                        ids += [id_] * (len(own) + len(probes))
-                        if (hashes := word_hashes(line, words)) is not None:
-                            long.append(hashes)
-                            long_ids.append(id_)
-                        if len(found) > AT_ONCE:
-                            yield handed_out()
-            yield handed_out()
+            for lines, ids in Fresh(shortest).chunks(batches):
+                hashes = Hashes(lines)
+                found, roles, places = segment_keys(hashes, edits)
+                rare, long = rare_grams(*hashes.words(), common.value["common"])
+                yield pd.DataFrame({"key": np.r_[found, rare], "role": np.r_[roles, np.zeros(len(rare), np.int8)], "line": np.array(ids, np.int64)[np.r_[places, long]]})
 
         def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             last_key, first, second, told = None, None, None, False
@@ -302,34 +347,48 @@ class LineDedup:
         open_ = staged(open_.where("x <> y and role = 0").select("key", "n"), "open-buckets")
         parts = F.ceil(F.col("n") / BLOCK)
         rows = named.join(open_, "key").withColumn("part", F.pmod("line", parts))
+        buckets = rows.groupBy("line").agg(F.sort_array(F.collect_set(F.struct("key", "role"))).alias("buckets"))
+        buckets = buckets.select("line", F.col("buckets.key").alias("keys"), F.transform("buckets.role", lambda role: role == 0).alias("indexed"))
         rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-        rows = rows.select("key", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "line", "role", "component").join(texts, "line")
+        rows = rows.select("key", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "part", "line", "role", "component")
+        rows = rows.join(texts.join(buckets, "line"), "line")
 
         def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            group, current = [], None
+            group, current, found = [], None, []
             for batch in batches:
                 for row in batch.itertuples(index=False):
                     if (row.key, row.x, row.y) != current:
-                        yield linked(group)
+                        found += linked(group)
                         group, current = [], (row.key, row.x, row.y)
                     group.append(row)
-            yield linked(group)
+                yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+                found = []
+            yield pd.DataFrame(linked(group), columns=["a", "b"], dtype="int64")
 
-        def linked(group: list) -> pd.DataFrame:
+        def linked(group: list) -> list[tuple[int, int]]:
             found, same = [], {row.component: row.component for row in group}
+            if len(same) < 2:
+                return found
 
             def top(x: int) -> int:
                 while same[x] != x:
                     x = same[x]
                 return x
 
-            words = [split_words(row.value) for row in group]
-            for one, of_one in zip(group, words):
-                for row, of_row in zip(group, words) if one.role == 0 else ():
-                    if top(one.component) != top(row.component) and near(one.value, row.value, edits, of_one, of_row):
-                        same[top(one.component)] = top(row.component)
-                        found.append((one.line, row.line))
-            return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+            role, component, part = (np.array([getattr(row, c) for row in group]) for c in ("role", "component", "part"))
+            pairs = (component[:, None] < component) & ((role[:, None] == 0) | (role == 0))
+            if group[0].x != group[0].y:
+                pairs &= part[:, None] != part
+            pairs &= ~met_before(group[0].key, [row.keys for row in group], [row.indexed for row in group])
+            left = np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
+            if len(left):
+                rows, words = [group[i] for i in left], [split_words(group[i].value) for i in left]
+                for i, j in np.argwhere(maybe_near(words, edits, pairs[np.ix_(left, left)])):
+                    a, b = top(rows[i].component), top(rows[j].component)
+                    if a != b and near(rows[i].value, rows[j].value, edits, words[i], words[j]):
+                        same[a] = b
+                        found.append((rows[i].line, rows[j].line))
+            return found
 
         cells = rows.repartition("key", "x", "y").sortWithinPartitions("key", "x", "y")
         return staged(cells.mapInPandas(compare, "a long, b long"), "line-links")

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from ledgerline.llm.decontaminate import Decontaminator, words_hit
-from ledgerline.llm.lines import SLOTS, LineDedup, line_keys, near, rare_grams, within_edits, word_edits, word_hashes
-from ledgerline.llm.minhash import MinHash, Words
+from ledgerline.llm.lines import SLOTS, Hashes, LineDedup, near, rare_grams, segment_keys, within_edits, word_edits
+from ledgerline.llm.minhash import MinHash
 
 SCHEMA = "doc_id long, text string, component string, row string"
 
@@ -78,12 +78,12 @@ def test_edit_distance_and_candidates_miss_nothing():
         near = distance(a, b) <= edits
         assert within_edits(a, b, edits) == near
         if near and a != b and min(len(a), len(b)) > 2 * edits:
-            longer, shorter = sorted((a, b), key=len, reverse=True)
-            assert set(sum(line_keys(longer, edits), [])) & set(line_keys(shorter, edits)[0])
+            keys, roles, places = segment_keys(Hashes(sorted((a, b), key=len, reverse=True)), edits)
+            assert set(keys[places == 0]) & set(keys[(places == 1) & (roles == 0)])
 
 
 def test_lines_with_few_changed_words_share_a_rare_gram():
-    draw, words = random.Random(9), Words()
+    draw = random.Random(9)
     common = np.random.default_rng(9).integers(0, 256, SLOTS).astype(np.uint8)
     for letters in ("ab", "abcdefgh"):
         word = lambda: "".join(draw.choice(letters) for _ in range(5))
@@ -95,7 +95,7 @@ def test_lines_with_few_changed_words_share_a_rare_gram():
                 b[place : place + draw.randint(0, 1)] = [word()] * draw.randint(0, 1)
             assert within_edits(a, b, edits)
             if len(b) >= 10:
-                keys, places = rare_grams([word_hashes(" ".join(x), words) for x in (a, b)], common)
+                keys, places = rare_grams(*Hashes([" ".join(a), "\t".join(b)]).words(), common)
                 assert set(keys[places == 0]) & set(keys[places == 1])
 
 
