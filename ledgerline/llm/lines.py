@@ -7,13 +7,13 @@ than ``SHARE`` words only in one character in ``SHARE``.  Only the first line of
 smallest document id, then the smallest position.  Shorter lines repeat only those that they equal, so
 nothing is left of a copied document.  Shorter blank lines always stay.
 
-Candidates within ``edits`` come from a segment-partition join.  A line cut into ``edits + 1`` segments keeps at least
-one of them whole under ``edits`` edits, so each line is indexed by its segments and probes, for each
-length that a partner may have, the few substrings where such a segment can lie.  Lines with few changed
-words differ in few of their grams of ``GRAM`` words.  Grams are put in one order for the whole corpus, rare ones first: near
-lines then share one among the first of each, one more than the changes can touch.  Passages that many unlike lines
-hold come last and are hardly ever looked up.  Candidates are verified with a bit-parallel edit distance, over
-characters or words and the band of ``2 * edits + 1`` diagonals.
+Candidates among lines of few words come from a segment-partition join.  A line cut into ``edits + 1`` segments keeps at
+least one of them whole under ``edits`` edits, so each line is indexed by its segments and probes, for each length that a
+partner may have, the few substrings where such a segment can lie.  Long lines are cut at their words: near ones differ in
+few of their grams of ``GRAM`` words.  Grams are put in one order for the whole corpus, rare ones first: near lines then
+share one among the first of each, one more than the changes can touch.  Passages that many unlike lines hold come last and
+are hardly ever looked up.  Candidates are verified with a bit-parallel edit distance, over characters or words and the
+band of ``2 * edits + 1`` diagonals.
 
 A bucket's lines are first held against one of them; pairs of lines that are then still in different
 classes are compared in blocks, each pair in the first bucket that both are in.  No link is lost, and no bucket is expanded
@@ -41,7 +41,7 @@ BLOCK = 1024  # lines of a bucket that are compared at a time
 WORD_SLOTS = 1024
 SHARE = 20  # one word in so many may differ
 FEWEST = 10  # words of a line in which one may differ
-GRAM = 5
+GRAM = 4
 SLOTS = 1 << 17  # counters by which grams are told to be rare or common; they only set an order
 AT_ONCE = 500_000  # characters whose keys a task makes at a time
 
@@ -67,24 +67,23 @@ class Hashes:
         return mixed((self.sums[end] - self.sums[start]) * self.back[start])
 
     def words(self) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of each word, and the place of its line, for lines with enough words for one to differ."""
+        """The hash of each word, and the place of its line."""
         inside = ~((self.chars == 32) | ((self.chars >= 9) & (self.chars <= 13)))
         fresh = np.zeros(len(inside) + 1, bool)  # where a line begins
         fresh[self.start] = fresh[-1] = True
         starts = np.flatnonzero(inside & (fresh[:-1] | ~np.r_[False, inside[:-1]]))
         ends = np.flatnonzero(inside & (fresh[1:] | ~np.r_[inside[1:], False])) + 1
         member = np.searchsorted(self.start, starts, side="right") - 1
-        enough = np.bincount(member, minlength=len(self.start))[member] >= FEWEST
-        return self.of(starts[enough], ends[enough]), member[enough]
+        return self.of(starts, ends), member
 
 
-def segment_keys(hashes: Hashes, edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of the buckets that lines are in, their roles, and the places of their lines.
+def segment_keys(hashes: Hashes, edits: int, every: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the buckets that lines are in, their roles, and the places of their lines; ``every``: the places to look at.
 
     Role 0: a line is indexed by each of its ``edits + 1`` segments of nearly equal length; 1: it probes for lines that are as
     long or shorter.  Lines must be longer than ``edits``.
     """
-    n, every = hashes.length, np.arange(len(hashes.length))
+    n = hashes.length
     keys, roles, places = [], [], []
     for more in range(edits + 1):  # characters that the partner lacks
         short, longer = np.divmod(n - more, edits + 1)
@@ -94,7 +93,7 @@ def segment_keys(hashes: Hashes, edits: int) -> tuple[np.ndarray, np.ndarray, np
             # Counted from either end, at most i (or edits - i) edits lie before (or behind) the segment.
             for shift in range(max(-i, more - (edits - i)), min(i, more + edits - i) + 1):
                 start = own + shift
-                fits = every[(start >= 0) & (start + size <= n)]
+                fits = every[((start >= 0) & (start + size <= n))[every]]
                 start = (start + hashes.start)[fits]
                 keys.append(mixed(hashes.of(start, start + size[fits]) + (n[fits] - more).astype(np.uint64) * np.uint64(64) + np.uint64(i)))
                 roles.append(np.full(len(fits), int(more > 0 or shift != 0), np.int8))
@@ -117,15 +116,21 @@ def grams(words: np.ndarray, member: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return found[whole], member[:n][whole]
 
 
-def rare_grams(words: np.ndarray, member: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def long_line(edits: int) -> int:
+    """The number of words from which on a line's grams show changed characters too, so that it needs no segments."""
+    return max(SHARE, edits * (GRAM + 1) + GRAM + edits)
+
+
+def rare_grams(words: np.ndarray, member: np.ndarray, common: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
     """Each line's first grams by ``common`` (how common each slot of grams is, from 0 to 255), and the places of their lines.
 
     A line of n words that is near a longer one differs from it in at most ``word_edits`` of the longer one's length, and
-    each such edit touches at most ``GRAM`` grams.
+    each such edit touches at most ``GRAM`` grams; an edit of a character changes two words in a row at most.
     """
     n = np.bincount(member)
     longest = n + n // (SHARE - 1) + 1
-    touched = GRAM * np.maximum(longest // SHARE, 1)
+    touched = np.maximum(GRAM * np.maximum(longest // SHARE, 1), np.where(n >= long_line(edits) - edits, edits * (GRAM + 1), 0))
+    words, member = words[n[member] >= FEWEST], member[n[member] >= FEWEST]
     found, member = grams(words, member)
     order = np.argsort(member.astype(np.uint64) << np.uint64(44) | common[found % np.uint64(SLOTS)].astype(np.uint64) << np.uint64(36) | found >> np.uint64(28))
     found, member = found[order], member[order]
@@ -290,14 +295,17 @@ class LineDedup:
         def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for lines, ids in Fresh(shortest).chunks(batches):
                 hashes = Hashes(lines)
-                found, roles, places = segment_keys(hashes, edits)
-                rare, long = rare_grams(*hashes.words(), common.value["common"])
-                yield pd.DataFrame({"key": np.r_[found, rare], "role": np.r_[roles, np.zeros(len(rare), np.int8)], "line": np.array(ids, np.int64)[np.r_[places, long]]})
+                words, member = hashes.words()
+                short = np.flatnonzero(np.bincount(member, minlength=len(lines)) < long_line(edits))
+                found, roles, places = segment_keys(hashes, edits, short)
+                rare, long = rare_grams(words, member, common.value["common"], edits)
+                yield pd.DataFrame({"key": np.r_[found & ~1 | roles, rare & ~1], "line": np.array(ids, np.int64)[np.r_[places, long]]})
 
         def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             last_key, first, second, told = None, None, None, False
             for batch in batches:
-                key_, role, line = (batch[c].to_numpy() for c in ("key", "role", "line"))
+                key_, line = batch["key"].to_numpy(), batch["line"].to_numpy()
+                key_, role = key_ >> 1, (key_ & 1).astype(np.int8)
                 fresh = np.r_[True, key_[1:] != key_[:-1]]
                 if last_key is not None and len(key_) and key_[0] == last_key:
                     fresh[0] = False
@@ -314,8 +322,8 @@ class LineDedup:
                     last_key = key_[-1]
                     first = heads[group[-1]] if roles[group[-1]] == 0 else None
 
-        rows = docs.select("text").mapInPandas(keys, "key long, role byte, line long")
-        return rows.repartition("key").sortWithinPartitions("key", "role", "line").mapInPandas(meet, "key long, a long, b long, role byte")
+        rows = docs.select("text").mapInPandas(keys, "key long, line long")  # the last bit of a key is the role
+        return rows.repartition(F.shiftright("key", 1)).sortWithinPartitions("key", "line").mapInPandas(meet, "key long, a long, b long, role byte")
 
     def texts_of(self, docs: DataFrame, ids: DataFrame) -> DataFrame:
         lines = self.lines(docs).select("line", "value").join(ids, "line", "left_semi")

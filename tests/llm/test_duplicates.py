@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from ledgerline.llm.decontaminate import Decontaminator, words_hit
-from ledgerline.llm.lines import SLOTS, Hashes, LineDedup, near, rare_grams, segment_keys, within_edits, word_edits
+from ledgerline.llm.lines import SLOTS, Hashes, LineDedup, long_line, near, rare_grams, segment_keys, within_edits, word_edits
 from ledgerline.llm.minhash import MinHash
 
 SCHEMA = "doc_id long, text string, component string, row string"
@@ -78,7 +78,7 @@ def test_edit_distance_and_candidates_miss_nothing():
         near = distance(a, b) <= edits
         assert within_edits(a, b, edits) == near
         if near and a != b and min(len(a), len(b)) > 2 * edits:
-            keys, roles, places = segment_keys(Hashes(sorted((a, b), key=len, reverse=True)), edits)
+            keys, roles, places = segment_keys(Hashes(sorted((a, b), key=len, reverse=True)), edits, np.arange(2))
             assert set(keys[places == 0]) & set(keys[(places == 1) & (roles == 0)])
 
 
@@ -95,7 +95,14 @@ def test_lines_with_few_changed_words_share_a_rare_gram():
                 b[place : place + draw.randint(0, 1)] = [word()] * draw.randint(0, 1)
             assert within_edits(a, b, edits)
             if len(b) >= 10:
-                keys, places = rare_grams(*Hashes([" ".join(a), "\t".join(b)]).words(), common)
+                keys, places = rare_grams(*Hashes([" ".join(a), "\t".join(b)]).words(), common, 2)
+                assert set(keys[places == 0]) & set(keys[places == 1])
+            text = " ".join(a)
+            for _ in range(2):  # characters, spaces too
+                place = draw.randrange(len(text))
+                text = text[:place] + draw.choice(["", " ", "x"]) + text[place + draw.randint(0, 1) :]
+            if min(len(a), len(text.split())) >= long_line(2) - 2:
+                keys, places = rare_grams(*Hashes([" ".join(a), text]).words(), common, 2)
                 assert set(keys[places == 0]) & set(keys[places == 1])
 
 
