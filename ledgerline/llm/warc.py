@@ -87,11 +87,12 @@ def parsed(value: Column, payloads: bool) -> Column:
 def candidates(spark: SparkSession, path: str, payloads: bool) -> DataFrame:
     """Each magic line with its place ``at``, where its header says the ``next`` one is, and its ``chain``.
 
-    ``record`` holds the fields if the header's length fits what was found up to the following magic line.
+    ``record`` holds the fields if the header's length fits what was found up to the following magic line; ``mark`` is a hash
+    of that text.
     """
     rows = scanned(spark, path)
     size = F.octet_length(F.substring_index("value", END, 1)) + len(END) + told_length(F.substring_index("value", END, 1)) + len(END)
-    rows = rows.select("file", "block", "i", F.octet_length("value").alias("found"), size.alias("told"),
+    rows = rows.select("file", "block", "i", F.md5("value").alias("mark"), F.octet_length("value").alias("found"), size.alias("told"),
                        F.when(size == F.octet_length("value"), parsed(F.col("value"), payloads)).alias("record"))
     order = Window.partitionBy("file").orderBy("block", "i")
     before = F.sum(F.col("found") + len(MAGIC)).over(order.rowsBetween(Window.unboundedPreceding, -1))
@@ -99,7 +100,7 @@ def candidates(spark: SparkSession, path: str, payloads: bool) -> DataFrame:
     rows = rows.withColumn("next", F.col("at") + len(MAGIC) + F.col("told"))
     starts = F.coalesce((F.lag("next").over(order) != F.col("at")), F.lit(True))
     rows = rows.withColumn("starts", starts.cast("int"))
-    return rows.withColumn("chain", F.sum("starts").over(order)).select("file", "block", "i", "at", "next", "chain", "record")
+    return rows.withColumn("chain", F.sum("starts").over(order)).select("file", "mark", "at", "next", "chain", "record")
 
 
 def reached_chains(found: DataFrame) -> DataFrame:
@@ -129,11 +130,13 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     Revisit records have no payload; their digest and size are those that they state.
     """
     found = staged(candidates(spark, path, payloads), "records")
-    places = found.select("file", "block", "i", "at", "chain", F.col("record").isNotNull().alias("whole"))
+    places = found.select("file", "mark", "at", "chain", F.col("record").isNotNull().alias("whole"))
     places = places.join(staged(reached_chains(found), "entries"), ["file", "chain"], "left")
     real = F.coalesce(F.col("at") >= F.col("entry"), F.lit(False))
     owner = F.last(F.when(real, F.col("at")), ignorenulls=True).over(Window.partitionBy("file").orderBy("at"))
-    cut = staged(places.withColumn("owner", owner).where(~real | ~F.col("whole")).select("file", "block", "i", "at", "owner"), "cut-records")
-    parts = scanned(spark, path).join(cut, ["file", "block", "i"]).groupBy("file", "owner").agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("parts"))
+    cut = staged(places.withColumn("owner", owner).where(~real | ~F.col("whole")).select("file", "mark", "at", "owner"), "cut-records")
+    # Texts are found again by what they hold, since Spark may split the files in another way this time.
+    texts = scanned(spark, path).select("file", F.md5("value").alias("mark"), "value").join(cut, ["file", "mark"], "left_semi")
+    parts = cut.join(texts.dropDuplicates(["file", "mark"]), ["file", "mark"]).groupBy("file", "owner").agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("parts"))
     mended = parts.select(F.array_join("parts.value", MAGIC).alias("value")).select(parsed(F.col("value"), payloads).alias("record"))
     return found.join(cut, ["file", "at"], "left_anti").select("record").union(mended).select("record.*")
