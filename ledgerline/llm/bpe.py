@@ -5,7 +5,8 @@ reached.  It rests on a property of BPE: a token sequence is the encoding of its
 every token encodes to itself and every two neighbours, merged on their own, stay apart.  So every
 prefix has one last token, and reading a byte adds one position to a tree of prefixes.  A token is
 emitted once all positions that later tokens may start from agree on it, which needs a lookahead of
-a few bytes only; looking for agreement starts at ``patience`` pending bytes.
+a few bytes only; looking for agreement starts at ``patience`` pending bytes.  States are forgotten
+after an emission once there are too many, so one endless word needs no more memory than many short ones.
 
 Decoding looks the bytes of each token up and feeds them, block by block, to an incremental UTF-8
 decoder, which carries a character that is cut between two blocks.
@@ -57,6 +58,16 @@ class Transducer:
         self.moves: dict[int, int] = {}  # by state and byte
         self.certain: dict[int, tuple[int, ...]] = {}  # ids that a move emits
 
+    def restart(self, state: int) -> int:
+        """Forget all states but the first and this one; returns its new number."""
+        pending, before, last = self.pending[state], self.before[state], self.last[state]
+        self.reset()
+        self.pending.append(pending)
+        self.before.append(before)
+        self.last.append(last)
+        self.states[before, pending] = 1
+        return 1
+
     def merged(self, text: bytes) -> tuple[list[bytes], list[tuple[int, bytes]], list[tuple[int, bytes]]]:
         """The encoding of a short text by its definition: merge the pair of lowest rank until none is left.
 
@@ -161,6 +172,9 @@ class Transducer:
             state = moves[key] if key in moves else self.move(state, byte)
             if key in certain:
                 ids.extend(certain[key])
+                if len(self.pending) > self.most_states:
+                    state = self.restart(state)
+                    moves, certain = self.moves, self.certain
         pending, done = self.pending[state], 0
         for end in self.path(self.last[state], len(pending)):
             ids.append(self.ranks[pending[done:end]])

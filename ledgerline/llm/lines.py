@@ -12,8 +12,9 @@ least one of them whole under ``edits`` edits, so each line is indexed by its se
 partner may have, the few substrings where such a segment can lie.  Long lines are cut at their words: near ones differ in
 few of their grams of ``GRAM`` words.  Grams are put in one order for the whole corpus, rare ones first: near lines then
 share one among the first of each, one more than the changes can touch.  Passages that many unlike lines hold come last and
-are hardly ever looked up.  Candidates are verified with a bit-parallel edit distance, over characters or words and the
-band of ``2 * edits + 1`` diagonals.
+are hardly ever looked up.  Each line has a sketch of its words and characters, in which few edits change few bits; it rules
+out most candidates before any text moves.  The rest are verified with a bit-parallel edit distance, over characters or words
+and the band of ``2 * edits + 1`` diagonals.
 
 A bucket's lines are first held against one of them; pairs of lines that are then still in different
 classes are compared in blocks, each pair in the first bucket that both are in.  No link is lost, and no bucket is expanded
@@ -46,6 +47,9 @@ SLOTS = 1 << 17  # counters by which grams are told to be rare or common; they o
 AT_ONCE = 500_000  # characters whose keys a task makes at a time
 
 
+SKETCH = ["n_words", "n_chars", "words", "pairs"]
+
+
 def signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
@@ -76,6 +80,43 @@ class Hashes:
         member = np.searchsorted(self.start, starts, side="right") - 1
         return self.of(starts, ends), member
 
+    def sketches(self, words: np.ndarray, member: np.ndarray) -> dict[str, np.ndarray]:
+        """Each line's length, and which of 64 slots hold an odd number of its words and of its pairs of neighbouring characters."""
+        pairs = bits(mixed(self.chars[:-1] * np.uint64(1 << 32) + self.chars[1:]))
+        pairs[self.start[1:] - 1] = 0  # from one line to the next
+        return {
+            "n_words": np.bincount(member, minlength=len(self.length)).astype(np.int32),
+            "n_chars": self.length.astype(np.int32),
+            "words": odd_bits(bits(words), member, len(self.length)),
+            "pairs": odd_bits(pairs, np.repeat(np.arange(len(self.length)), self.length)[:-1], len(self.length)),
+        }
+
+
+def bits(hashes: np.ndarray) -> np.ndarray:
+    return np.uint64(1) << (hashes >> np.uint64(58))
+
+
+def odd_bits(found: np.ndarray, member: np.ndarray, n: int) -> np.ndarray:
+    """The bits that are set an odd number of times in each of ``n`` lines; ``member``: the places of their lines, in order."""
+    odd = np.zeros(n, np.uint64)
+    if len(found):
+        starts = np.flatnonzero(np.r_[True, member[1:] != member[:-1]])
+        odd[member[starts]] = np.bitwise_xor.reduceat(found, starts)
+    return odd.view(np.int64)
+
+
+def sketches_near(x: Sequence[np.ndarray], y: Sequence[np.ndarray], edits: int) -> np.ndarray:
+    """Whether lines with these sketches (the columns of ``SKETCH``) may be near; never False for near ones.
+
+    An edited character changes at most three words, as it may part or join them, and four pairs of characters; an edited
+    word changes two words.
+    """
+    n, size = np.maximum(x[0], y[0]), np.maximum(x[1], y[1])
+    words, pairs = np.bitwise_count((x[2] ^ y[2]).view(np.uint64)), np.bitwise_count((x[3] ^ y[3]).view(np.uint64))
+    by_chars = (np.abs(x[1] - y[1]) <= edits) & (words <= 3 * edits) & (pairs <= 4 * edits)
+    by_words = (n >= FEWEST) & (words <= 2 * np.maximum(n // SHARE, 1)) & ((n >= SHARE) | (pairs <= 4 * (size // SHARE)))
+    return by_chars | by_words
+
 
 def segment_keys(hashes: Hashes, edits: int, every: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of the buckets that lines are in, their roles, and the places of their lines; ``every``: the places to look at.
@@ -260,6 +301,29 @@ def met_before(key: int, keys: list[np.ndarray], indexed: list[np.ndarray]) -> n
     return met
 
 
+def may_link(role: np.ndarray, component: np.ndarray, part: np.ndarray, two_blocks: bool) -> np.ndarray:
+    """A matrix of the pairs of a bucket's lines that are in different classes, each pair once."""
+    pairs = (component[:, None] < component) & ((role[:, None] == 0) | (role == 0))
+    return pairs & (part[:, None] != part) if two_blocks else pairs
+
+
+def whole_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by (key, x, y), cut anew so that no cell is parted."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        if len(rows):
+            last = (rows[["key", "x", "y"]] == rows[["key", "x", "y"]].iloc[-1]).all(axis=1).to_numpy()
+            yield from [rows[~last].reset_index(drop=True)] if not last.all() else []
+            rest = rows[last]
+    if rest is not None:
+        yield rest.reset_index(drop=True)
+
+
+def lines_of(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+
+
 class LineDedup:
     def __init__(self, edits: int = 2, shortest: int = 30):
         if shortest <= 2 * edits:
@@ -271,26 +335,34 @@ class LineDedup:
         lines = docs.select("id", F.xxhash64("text").alias("mark"), F.posexplode(F.split("text", "\n", -1)).alias("position", "value"))
         return lines.where((F.length("value") >= self.shortest) | F.col("value").rlike(r"\S")).withColumn("line", F.xxhash64("value"))
 
-    def commonness(self, docs: DataFrame) -> np.ndarray:
-        """How common the grams of each slot are, from 0 to 255 in equal ratios."""
+    def survey(self, docs: DataFrame) -> DataFrame:
+        """One look at all lines: their sketches, with slot -1, and how many (``n``) grams each slot has in each task."""
         shortest = self.shortest
 
-        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             counts = np.zeros(SLOTS, np.int64)
-            for lines, _ in Fresh(shortest).chunks(batches):
-                counts += np.bincount((grams(*Hashes(lines).words())[0] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+            for lines, ids in Fresh(shortest).chunks(batches):
+                hashes = Hashes(lines)
+                words, member = hashes.words()
+                counts += np.bincount((grams(words, member)[0] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+                yield pd.DataFrame({"slot": -1, "n": 0, "line": ids} | hashes.sketches(words, member))
             slots = np.flatnonzero(counts)
-            yield pd.DataFrame({"slot": slots, "n": counts[slots]})
+            yield pd.DataFrame({"slot": slots, "n": counts[slots], "line": 0} | dict.fromkeys(SKETCH, 0))
 
-        found = docs.select("text").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n")).toArrow()  # SLOTS rows at most
+        found = docs.select("text").mapInPandas(look, "slot long, n long, line long, n_words int, n_chars int, words long, pairs long")
+        return staged(found, "line-survey")
+
+    def commonness(self, survey: DataFrame) -> np.ndarray:
+        """How common the grams of each slot are, from 0 to 255 in equal ratios."""
+        found = survey.where("slot >= 0").groupBy("slot").agg(F.sum("n")).toArrow()  # SLOTS rows at most
         total = np.zeros(SLOTS)
         total[found.column(0).to_numpy()] = found.column(1).to_numpy()
         return np.minimum(255, 8 * np.log2(1 + total)).astype(np.uint8)
 
-    def buckets(self, docs: DataFrame) -> DataFrame:
+    def buckets(self, docs: DataFrame, survey: DataFrame) -> DataFrame:
         """Pairs (a, b) of each bucket's lines with its first, and the members (b null) of buckets of three or more."""
         edits, shortest = self.edits, self.shortest
-        common = shipped(docs.sparkSession, {"common": self.commonness(docs)})
+        common = shipped(docs.sparkSession, {"common": self.commonness(survey)})
 
         def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for lines, ids in Fresh(shortest).chunks(batches):
@@ -332,10 +404,18 @@ class LineDedup:
     def links(self, docs: DataFrame) -> DataFrame:
         """Edges (a, b) between lines within reach that connect all lines of each class."""
         edits = self.edits
-        met = staged(self.buckets(docs), "buckets")
-        pairs = met.select("a", "b").distinct()
-        ids = met.select(F.col("a").alias("line")).union(met.select(F.col("b").alias("line"))).distinct()
-        texts = self.texts_of(docs, ids)
+        survey = self.survey(docs)
+        met = staged(self.buckets(docs, survey), "buckets")
+        sketches = survey.where("slot < 0").select("line", F.struct(*SKETCH).alias("sketch"))
+        sketches = staged(sketches.join(lines_of(met), "line", "left_semi").dropDuplicates(["line"]), "line-sketches")
+
+        @F.pandas_udf("boolean")
+        def maybe(a: pd.DataFrame, b: pd.DataFrame) -> pd.Series:
+            return pd.Series(sketches_near([a[c].to_numpy() for c in SKETCH], [b[c].to_numpy() for c in SKETCH], edits))
+
+        pairs = met.select("a", "b").distinct().join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
+        pairs = staged(pairs.where(maybe("x", "y")).select("a", "b"), "line-pairs")
+        texts = self.texts_of(docs, lines_of(pairs))
 
         @F.pandas_udf("boolean")
         def alike(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -344,10 +424,13 @@ class LineDedup:
         held = pairs.join(texts.select(F.col("line").alias("a"), F.col("value").alias("x")), "a")
         held = held.join(texts.select(F.col("line").alias("b"), F.col("value").alias("y")), "b")
         links = staged(held.where(alike("x", "y")).select("a", "b"), "line-links")
-        return links.union(self.links_apart(met, texts, connected_components(links)))
+        return links.union(self.links_apart(docs, self.lines_apart(met, sketches, connected_components(links))))
+
+    def lines_apart(self, met: DataFrame, sketches: DataFrame, labels: DataFrame) -> DataFrame:
+        """The lines of each bucket that may be near others in it but share no class with them yet, in pairs (x, y) of blocks.
 
-    def links_apart(self, met: DataFrame, texts: DataFrame, labels: DataFrame) -> DataFrame:
-        """Links between lines that share a bucket but no class yet; its first line has been held against all."""
+        The bucket's first line has been held against all.
+        """
         edits = self.edits
         members = met.select("key", F.col("a").alias("line"), "role").distinct()
         named = members.join(labels.withColumnRenamed("id", "line"), "line", "left").withColumn("component", F.coalesce("component", "line"))
@@ -355,11 +438,33 @@ class LineDedup:
         open_ = staged(open_.where("x <> y and role = 0").select("key", "n"), "open-buckets")
         parts = F.ceil(F.col("n") / BLOCK)
         rows = named.join(open_, "key").withColumn("part", F.pmod("line", parts))
-        buckets = rows.groupBy("line").agg(F.sort_array(F.collect_set(F.struct("key", "role"))).alias("buckets"))
-        buckets = buckets.select("line", F.col("buckets.key").alias("keys"), F.transform("buckets.role", lambda role: role == 0).alias("indexed"))
         rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
         rows = rows.select("key", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "part", "line", "role", "component")
-        rows = rows.join(texts.join(buckets, "line"), "line")
+
+        def open_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for cells in whole_cells(batches):
+                key, x, y = (cells[c].to_numpy() for c in ("key", "x", "y"))
+                starts = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (x[1:] != x[:-1]) | (y[1:] != y[:-1])])
+                part, role, component, *sketch = (cells[c].to_numpy() for c in ("part", "role", "component", *SKETCH))
+                left = np.zeros(len(cells), bool)
+                for start, end in zip(starts, np.r_[starts[1:], len(cells)]):
+                    one = slice(start, end)
+                    pairs = may_link(role[one], component[one], part[one], x[start] != y[start])
+                    if pairs.any():
+                        pairs &= sketches_near([c[one, None] for c in sketch], [c[one] for c in sketch], edits)
+                        left[one] = pairs.any(axis=0) | pairs.any(axis=1)
+                yield cells.loc[left, ["key", "x", "y", "part", "line", "role", "component"]]
+
+        cells = rows.join(sketches, "line").select("key", "x", "y", "part", "line", "role", "component", "sketch.*")
+        cells = cells.repartition("key", "x", "y").sortWithinPartitions("key", "x", "y")
+        return staged(cells.mapInPandas(open_lines, rows.schema), "open-lines")
+
+    def links_apart(self, docs: DataFrame, rows: DataFrame) -> DataFrame:
+        """Links between the lines that ``lines_apart`` leaves."""
+        edits = self.edits
+        buckets = rows.groupBy("line").agg(F.sort_array(F.collect_set(F.struct("key", "role"))).alias("buckets"))
+        buckets = buckets.select("line", F.col("buckets.key").alias("keys"), F.transform("buckets.role", lambda role: role == 0).alias("indexed"))
+        rows = rows.join(self.texts_of(docs, rows.select("line").distinct()).join(buckets, "line"), "line")
 
         def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             group, current, found = [], None, []
@@ -384,9 +489,7 @@ class LineDedup:
                 return x
 
             role, component, part = (np.array([getattr(row, c) for row in group]) for c in ("role", "component", "part"))
-            pairs = (component[:, None] < component) & ((role[:, None] == 0) | (role == 0))
-            if group[0].x != group[0].y:
-                pairs &= part[:, None] != part
+            pairs = may_link(role, component, part, group[0].x != group[0].y)
             pairs &= ~met_before(group[0].key, [row.keys for row in group], [row.indexed for row in group])
             left = np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
             if len(left):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from ledgerline.llm.decontaminate import Decontaminator, words_hit
-from ledgerline.llm.lines import SLOTS, Hashes, LineDedup, long_line, near, rare_grams, segment_keys, within_edits, word_edits
+from ledgerline.llm.lines import SKETCH, SLOTS, Hashes, LineDedup, long_line, near, rare_grams, segment_keys, sketches_near, within_edits, word_edits
 from ledgerline.llm.minhash import MinHash
 
 SCHEMA = "doc_id long, text string, component string, row string"
@@ -106,6 +106,31 @@ def test_lines_with_few_changed_words_share_a_rare_gram():
                 assert set(keys[places == 0]) & set(keys[places == 1])
 
 
+def test_sketches_keep_near_lines_and_rule_out_most_others():
+    draw = random.Random(10)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(draw.randint(1, 7)))
+    n_near = n_far = ruled_out = 0
+    for _ in range(4000):
+        a = " ".join(word() for _ in range(draw.choice([6, 12, 25, 90])))
+        b = a.split()
+        for _ in range(draw.choice([0, 1, 1, 2, 4, 20])):
+            b[draw.randrange(len(b))] = draw.choice([word(), ""])
+        b = " ".join(b)
+        for _ in range(draw.randint(0, 2)):
+            place = draw.randrange(len(b))
+            b = b[:place] + draw.choice(["", " ", "x"]) + b[place + draw.randint(0, 1) :]
+        hashes = Hashes([a, b])
+        sketch = hashes.sketches(*hashes.words())
+        maybe = bool(sketches_near([sketch[c][:1] for c in SKETCH], [sketch[c][1:] for c in SKETCH], 2)[0])
+        if near(a, b, 2):
+            n_near += 1
+            assert maybe
+        elif not near(a, b, 6):
+            n_far += 1
+            ruled_out += not maybe
+    assert n_near > 1000 and ruled_out > 0.5 * n_far > 200
+
+
 def test_line_classes_equal_all_pairs(spark):
     """Lines of 3 to 60 made-up words, each with some near copies, and a passage that unlike lines share."""
     draw = random.Random(12)

@@ -8,7 +8,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from ledgerline.llm.bpe import PATTERN, ByteBPE, with_ids
+from ledgerline.llm.bpe import PATTERN, ByteBPE, Transducer, with_ids
 from ledgerline.llm.common import read_ranks, segments, tokenizer_file
 from ledgerline.llm.token_counts import SPACE, Counter, read_pieces, token_count
 
@@ -43,6 +43,14 @@ def test_round_trip_equals_encoding_and_decoding(spark, texts, ranks):
         assert row["t"]["ids"] == row["ids"] and row["t"]["text"] == (row["text"] or "")
 
 
+def test_states_stay_bounded_within_one_long_word(ranks):
+    own = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    machine, draw = Transducer(ranks, most_states=1000), random.Random(5)
+    for word in ("".join(draw.choices("etaoinshrdlu", k=50_000)), "ab" * 5000, "a" * 5000):
+        assert machine.encode(word.encode()) == own.encode_ordinary(word)
+        assert len(machine.pending) < 1100
+
+
 def test_decoding_joins_characters_cut_between_tokens_and_marks_bad_bytes(spark, ranks):
     pieces = [ranks[bytes([b])] for b in "é".encode()]
     rows = spark.createDataFrame([(pieces,), (pieces[:1],), (None,)], "ids array<int>")
