@@ -27,6 +27,7 @@ text count as one document.  Lines are told apart by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -54,6 +55,14 @@ def signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+@lru_cache(4)
+def powers(base: int, bits: int) -> np.ndarray:
+    """The first ``2 ** bits`` powers of ``base``, modulo ``2 ** 64``."""
+    found = np.full(1 << bits, base, np.uint64)
+    found[0] = 1
+    return np.cumprod(found)
+
+
 class Hashes:
     """Hashes of any parts of some lines, from running sums over their characters."""
 
@@ -63,9 +72,10 @@ class Hashes:
         self.length = np.array([len(line) for line in lines], np.int64)
         self.start = np.cumsum(self.length) - self.length
         self.chars = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
-        powers = lambda base: np.cumprod(np.r_[np.uint64(1), np.full(len(self.chars), base, np.uint64)])
-        self.back = powers(pow(self.BASE, -1, 1 << 64))
-        self.sums = np.r_[np.uint64(0), np.cumsum(mixed(self.chars + np.uint64(1 << 40)) * powers(self.BASE)[:-1])]
+        n = len(self.chars)
+        self.back = powers(pow(self.BASE, -1, 1 << 64), n.bit_length())
+        self.sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(mixed(self.chars + np.uint64(1 << 40)) * powers(self.BASE, n.bit_length())[:n], out=self.sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mixed((self.sums[end] - self.sums[start]) * self.back[start])
