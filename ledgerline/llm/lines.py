@@ -45,6 +45,7 @@ SHARE = 20  # one word in so many may differ
 FEWEST = 10  # words of a line in which one may differ
 GRAM = 4
 SLOTS = 1 << 17  # counters by which grams are told to be rare or common; they only set an order
+PLACES = 1 << 24  # bits of the bitmap that tells lines whose texts are wanted
 AT_ONCE = 500_000  # characters whose keys a task makes at a time
 
 
@@ -317,6 +318,12 @@ def may_link(role: np.ndarray, component: np.ndarray, part: np.ndarray, two_bloc
     return pairs & (part[:, None] != part) if two_blocks else pairs
 
 
+def buckets_of(rows: DataFrame) -> DataFrame:
+    """The keys of each line's buckets, and whether each is one of its own."""
+    buckets = rows.groupBy("line").agg(F.sort_array(F.collect_set(F.struct("key", "role"))).alias("buckets"))
+    return buckets.select("line", F.col("buckets.key").alias("keys"), F.transform("buckets.role", lambda role: role == 0).alias("indexed"))
+
+
 def whole_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows sorted by (key, x, y), cut anew so that no cell is parted."""
     rest = None
@@ -330,6 +337,15 @@ def whole_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rest.reset_index(drop=True)
 
 
+def places_of(ids: DataFrame) -> np.ndarray:
+    """A bitmap of ``PLACES`` bits with the lines' last bits; if many lines fill it, it only passes over fewer others."""
+    words = ids.groupBy(F.expr(f"shiftright(line & {PLACES - 1}, 6)").alias("word"))
+    found = words.agg(F.expr("bit_or(shiftleft(1L, cast(line & 63 as int)))")).toArrow()  # PLACES / 64 rows at most
+    bitmap = np.zeros(PLACES // 64, np.int64)
+    bitmap[found.column(0).to_numpy()] = found.column(1).to_numpy()
+    return bitmap.view(np.uint8)
+
+
 def lines_of(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
 
@@ -408,7 +424,18 @@ class LineDedup:
         return rows.repartition(F.shiftright("key", 1)).sortWithinPartitions("key", "line").mapInPandas(meet, "key long, a long, b long, role byte")
 
     def texts_of(self, docs: DataFrame, ids: DataFrame) -> DataFrame:
-        lines = self.lines(docs).select("line", "value").join(ids, "line", "left_semi")
+        """(line, value) of the lines in ``ids``; most others are passed over before the shuffle."""
+        shortest, wanted = self.shortest, shipped(docs.sparkSession, {"places": places_of(ids)})
+
+        def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            places = wanted.value["places"]
+            for lines, found in Fresh(shortest).chunks(batches):
+                found = np.array(found, np.int64)
+                place = found & (PLACES - 1)
+                inside = np.flatnonzero(places[place >> 3] >> (place & 7) & 1)
+                yield pd.DataFrame({"line": found[inside], "value": pd.Series([lines[i] for i in inside], dtype=object)})
+
+        lines = docs.select("text").mapInPandas(look, "line long, value string").join(ids, "line", "left_semi")
         return staged(lines.dropDuplicates(["line"]), "line-texts")
 
     def links(self, docs: DataFrame) -> DataFrame:
@@ -448,6 +475,7 @@ class LineDedup:
         open_ = staged(open_.where("x <> y and role = 0").select("key", "n"), "open-buckets")
         parts = F.ceil(F.col("n") / BLOCK)
         rows = named.join(open_, "key").withColumn("part", F.pmod("line", parts))
+        sketches = sketches.join(buckets_of(rows), "line")
         rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
         rows = rows.select("key", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "part", "line", "role", "component")
 
@@ -455,26 +483,27 @@ class LineDedup:
             for cells in whole_cells(batches):
                 key, x, y = (cells[c].to_numpy() for c in ("key", "x", "y"))
                 starts = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (x[1:] != x[:-1]) | (y[1:] != y[:-1])])
-                part, role, component, *sketch = (cells[c].to_numpy() for c in ("part", "role", "component", *SKETCH))
+                part, role, component, keys, indexed, *sketch = (cells[c].to_numpy() for c in ("part", "role", "component", "keys", "indexed", *SKETCH))
                 left = np.zeros(len(cells), bool)
                 for start, end in zip(starts, np.r_[starts[1:], len(cells)]):
                     one = slice(start, end)
                     pairs = may_link(role[one], component[one], part[one], x[start] != y[start])
                     if pairs.any():
                         pairs &= sketches_near([c[one, None] for c in sketch], [c[one] for c in sketch], edits)
-                        left[one] = pairs.any(axis=0) | pairs.any(axis=1)
+                        some = np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
+                        if len(some):
+                            pairs = pairs[np.ix_(some, some)] & ~met_before(key[start], list(keys[start + some]), list(indexed[start + some]))
+                            left[start + some] = pairs.any(axis=0) | pairs.any(axis=1)
                 yield cells.loc[left, ["key", "x", "y", "part", "line", "role", "component"]]
 
-        cells = rows.join(sketches, "line").select("key", "x", "y", "part", "line", "role", "component", "sketch.*")
+        cells = rows.join(sketches, "line").select("key", "x", "y", "part", "line", "role", "component", "keys", "indexed", "sketch.*")
         cells = cells.repartition("key", "x", "y").sortWithinPartitions("key", "x", "y")
         return staged(cells.mapInPandas(open_lines, rows.schema), "open-lines")
 
     def links_apart(self, docs: DataFrame, rows: DataFrame) -> DataFrame:
         """Links between the lines that ``lines_apart`` leaves."""
         edits = self.edits
-        buckets = rows.groupBy("line").agg(F.sort_array(F.collect_set(F.struct("key", "role"))).alias("buckets"))
-        buckets = buckets.select("line", F.col("buckets.key").alias("keys"), F.transform("buckets.role", lambda role: role == 0).alias("indexed"))
-        rows = rows.join(self.texts_of(docs, rows.select("line").distinct()).join(buckets, "line"), "line")
+        rows = rows.join(self.texts_of(docs, rows.select("line").distinct()).join(buckets_of(rows), "line"), "line")
 
         def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             group, current, found = [], None, []
