@@ -11,7 +11,7 @@ from ..operators.messages import flat_from_messages, undecodable
 from ..schemas import FLAT_TRANSACTION
 from ..sinks.lake import LAKE_PARTITIONS, read_partitioned, with_folder_values
 from ..sources import json_files
-from .common import with_trigger
+from .common import state_on_disk, with_trigger
 
 DEDUPE_HORIZON = "1 hour"
 
@@ -55,14 +55,16 @@ def start_dedupe(messages: DataFrame, path: str, checkpoint: str, horizon: str =
     """Drop copies (equal key and value bytes) arriving within ``horizon`` of broker time of the first.
 
     State is kept per distinct (key, value) only until the watermark passes
-    the horizon, so it stays bounded.
+    the horizon, so it stays bounded; it lies on disk, as one micro-batch may
+    bring more messages than memory holds.
     """
     deduped = (
         messages.withWatermark("timestamp", horizon)
         .dropDuplicatesWithinWatermark(["key", "value"])
         .select("key", "value")
     )
-    return _file_sink(deduped, path, checkpoint, trigger)
+    with state_on_disk(messages.sparkSession):
+        return _file_sink(deduped, path, checkpoint, trigger)
 
 
 def start_landing_files(files: DataFrame, rows_path: str, rejected_path: str, checkpoint: str,
