@@ -14,6 +14,7 @@ from ..sources import json_files
 from .common import state_on_disk, with_trigger
 
 DEDUPE_HORIZON = "1 hour"
+FILES_PER_FOLDER = 16  # at most, from one micro-batch
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: str | None, partition_by=()) -> StreamingQuery:
@@ -39,6 +40,8 @@ def start_ingest_lake(messages: DataFrame, lake_path: str, quarantine_path: str,
     nor duplicates a row.
     """
     rows = with_folder_values(flat_from_messages(messages), LAKE_PARTITIONS)
+    # Each folder's rows meet in a few tasks: else every task would add a file to every folder.
+    rows = rows.withColumn("_part", F.pmod(F.spark_partition_id(), F.lit(FILES_PER_FOLDER))).repartition(*LAKE_PARTITIONS, "_part").drop("_part")
     lake = _file_sink(rows, lake_path, f"{checkpoint}/lake", trigger, LAKE_PARTITIONS)
     bad = _file_sink(undecodable(messages), quarantine_path, f"{checkpoint}/quarantine", trigger)
     return [lake, bad]
