@@ -84,7 +84,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     of = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     base = F.filter("spans", lambda s: s["kind"] < 3)
     return rows.select("doc_id", of(0).alias("n_assign"), of(1).alias("n_access"), of(2).alias("n_hex"), F.sha2(credentials.listed(base), 256).alias("base_sha256"),
-                       credentials.listed(F.col("spans")).alias("spans"), F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
+                       credentials.listed(F.col("spans")).alias("spans"), F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
+                       F.coalesce(F.array_max(F.transform("spans", lambda s: s["holders"])), F.lit(0)).alias("most_holders"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
