@@ -153,3 +153,33 @@ def test_tool_answers_for_bad_dates_and_empty_summaries(spark):
     rows = answer_tool_requests(req, spark.createDataFrame([], FLAT_TRANSACTION), spark.createDataFrame([], STORE_ROW)).collect()
     got = {r["request_id"]: (r["status"], r["result_json"]) for r in rows}
     assert got == {1: ("bad_date", None), 2: ("ok", '{"total_amount":0.00,"count":0}'), 3: ("ok", "[]")}
+
+
+def test_tool_answers_share_totals_and_rank_few_rows(spark):
+    import json
+
+    from ledgerline.operators import tool_answers
+    from ledgerline.schemas import FLAT_TRANSACTION, STORE_ROW
+
+    # Made-up sales and assistant tool calls for the test.
+    rows = [{"transaction_id": f"T{i:04}", "product": "AB"[i % 2], "region": "West" if i % 3 else None, "store_id": f"S{i % 5}",
+             "amount": Decimal(i), "timestamp": f"2025-01-{1 + i % 20:02}T10:00:00"} for i in range(600)]
+    flat = spark.createDataFrame([tuple(r.get(f) for f in FLAT_TRANSACTION.fieldNames()) for r in rows], FLAT_TRANSACTION).repartition(3)
+    filters = {"product": "A", "region": "West", "min_amount": 100, "max_amount": 400.5, "date_from": "2025-01-03", "date_to": "2025-01-09"}
+    asked = [{"query_type": "aggregate", "filters": filters}, {"query_type": "aggregate", "filters": filters, "group_by": ["store"]},
+             {"query_type": "top_n", "filters": filters, "limit": 5}, {"query_type": "filter", "filters": filters, "limit": 5},
+             {"query_type": "filter", "filters": {"max_amount": 3}}, {"query_type": "top_n", "limit": 2}] * 2
+    req = spark.createDataFrame([(i, "query_transactions", json.dumps(a)) for i, a in enumerate(asked)], "request_id bigint, tool string, arguments string")
+    answers = tool_answers.answer_tool_requests(req, flat, spark.createDataFrame([], STORE_ROW))
+    got = [json.loads(r["result_json"]) for r in answers.orderBy("request_id").collect()]
+    fit = [r for r in rows if r["product"] == "A" and r["region"] and 100 <= r["amount"] <= 400 and "03" <= r["timestamp"][8:10] <= "09"]
+    assert (got[0]["count"], got[0]["total_amount"]) == (len(fit), sum(r["amount"] for r in fit))
+    assert {g["keys"]["store_id"]: g["amount"] for g in got[1]} == {
+        s: sum(r["amount"] for r in fit if r["store_id"] == s) for s in {r["store_id"] for r in fit}}
+    ids = [[r["transaction_id"] for r in answer] for answer in got[2:6]]
+    assert ids == [[r["transaction_id"] for r in fit[:-6:-1]], [r["transaction_id"] for r in fit[:5]], ["T0000", "T0001", "T0002", "T0003"], ["T0599", "T0598"]]
+    assert got[6:] == got[:6]
+
+    # Calls that ask the same are answered once.
+    calls = tool_answers.parse_arguments(req).withColumn("question", tool_answers._question())
+    assert calls.select("question").distinct().count() == 6
