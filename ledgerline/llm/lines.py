@@ -11,7 +11,7 @@ Candidates among lines of few words come from a segment-partition join.  A line
 least one of them whole under ``edits`` edits, so each line is indexed by its segments and probes, for each length that a
 partner may have, the few substrings where such a segment can lie.  Long lines are cut at their words: near ones differ in
 few of their grams of ``GRAM`` words.  Grams are put in one order for the whole corpus, rare ones first: near lines then
-share one among the first of each, one more than the changes can touch.  Passages that many unlike lines hold come last and
+share one among the first of each, so many that the changes can't touch them all.  Passages that many unlike lines hold come last and
 are hardly ever looked up.  Each line has a sketch of its words and characters, in which few edits change few bits; it rules
 out most candidates before any text moves.  The rest are verified with a bit-parallel edit distance, over characters or words
 and the band of ``2 * edits + 1`` diagonals.
@@ -46,7 +46,8 @@ FEWEST = 10  # words of a line in which one may differ
 GRAM = 4
 SLOTS = 1 << 17  # counters by which grams are told to be rare or common; they only set an order
 PLACES = 1 << 24  # bits of the bitmap that tells lines whose texts are wanted
-AT_ONCE = 500_000  # characters whose keys a task makes at a time
+AT_ONCE = 200_000  # characters whose keys a task makes at a time
+APART = 16  # grams of a line that are looked for at most so that no change touches two of them
 
 
 SKETCH = ["n_words", "n_chars", "words", "pairs"]
@@ -177,21 +178,41 @@ def rare_grams(words: np.ndarray, member: np.ndarray, common: np.ndarray, edits:
     """Each line's first grams by ``common`` (how common each slot of grams is, from 0 to 255), and the places of their lines.
 
     A line of n words that is near a longer one differs from it in at most ``word_edits`` of the longer one's length, and
-    each such edit touches at most ``GRAM`` grams; an edit of a character changes two words in a row at most.
+    each such edit touches at most ``GRAM`` grams; an edit of a character changes two words in a row at most.  A line's
+    grams end where the edits can't touch all of them: there are too many, or too many that lie apart.
     """
     n = np.bincount(member)
     longest = n + n // (SHARE - 1) + 1
-    touched = np.maximum(GRAM * np.maximum(longest // SHARE, 1), np.where(n >= long_line(edits) - edits, edits * (GRAM + 1), 0))
+    by_words, by_chars = np.maximum(longest // SHARE, 1), np.where(n >= long_line(edits) - edits, edits, 0)
+    touched = np.maximum(GRAM * by_words, (GRAM + 1) * by_chars)
     words, member = words[n[member] >= FEWEST], member[n[member] >= FEWEST]
     found, member = grams(words, member)
     order = np.argsort(member.astype(np.uint64) << np.uint64(44) | common[found % np.uint64(SLOTS)].astype(np.uint64) << np.uint64(36) | found >> np.uint64(28))
     found, member = found[order], member[order]
     new = np.r_[True, (found[1:] != found[:-1]) | (member[1:] != member[:-1])][: len(found)]
-    found, member = found[new], member[new]
-    first = np.arange(len(member)) - np.searchsorted(member, member) <= touched[member]
+    found, member, place = found[new], member[new], order[new]
+    starts = np.flatnonzero(np.r_[True, member[1:] != member[:-1]][: len(member)])
+    end = np.zeros(len(n), np.int64)
+    end[member[starts]] = starts + touched[member[starts]]
+    end = np.minimum(end, ends_apart(member, place, np.maximum(by_words, by_chars)))
+    first = np.arange(len(member)) <= end[member]
     return found[first].view(np.int64), member[first]
 
 
+def ends_apart(member: np.ndarray, place: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Where each line has more than ``most`` grams so far apart that no edit touches two; ``len(place)`` if that isn't found."""
+    end, chosen = np.full(len(most), len(place)), np.zeros(len(most), np.int64)
+    left = np.flatnonzero((most < APART)[member])
+    for n in range(1, APART + 1):
+        line = member[left]
+        first = np.flatnonzero(np.r_[True, line[1:] != line[:-1]][: len(line)])
+        chosen[line[first]] = place[left[first]]
+        done = first[most[line[first]] < n]
+        end[line[done]] = left[done]
+        left = left[(np.abs(place[left] - chosen[line]) > GRAM) & (most[line] >= n)]
+    return end
+
+
 class Fresh:
     """The lines of texts that a task hasn't met before, with their hashes (as xxhash64() in SQL); remembers a bounded number."""
 
@@ -235,9 +256,9 @@ def near(x: str, y: str, edits: int, of_x: tuple | None = None, of_y: tuple | No
     n = max(len(a), len(b))
     if len(in_a - in_b) > max(2 * edits, word_edits(n)):  # an edit of a character changes two words at most
         return False
-    if within_edits(x, y, edits):
-        return True
-    return n >= FEWEST and within_edits(a, b, word_edits(n)) and (n >= SHARE or within_edits(x, y, max(len(x), len(y)) // SHARE))
+    if n >= SHARE:
+        return within_edits(a, b, word_edits(n)) or within_edits(x, y, edits)
+    return within_edits(x, y, edits) or n >= FEWEST and within_edits(a, b, word_edits(n)) and within_edits(x, y, max(len(x), len(y)) // SHARE)
 
 
 def within_edits(x: Sequence, y: Sequence, edits: int) -> bool:
@@ -254,14 +275,18 @@ def within_edits(x: Sequence, y: Sequence, edits: int) -> bool:
         half = (start + end + 1) // 2
         start, end = (half, end) if x[len(x) - half : len(x) - start] == y[len(y) - half : len(y) - start] else (start, half - 1)
     x, y = x[: len(x) - start], y[: len(y) - start]
-    places: dict = {}
-    for j, char in enumerate(y):
-        places[char] = places.get(char, 0) | 1 << (j + edits)
     band = (1 << (2 * edits + 1)) - 1
+    places: dict = {}  # where each character is in the band, as of a row
+    for j, char in enumerate(y[:edits]):
+        places[char] = places.get(char, (0, 0))[0] | 1 << (j + edits), 0
     # Bit edits + j - i of reached[e]: at most e edits turn the first i characters of x into the first j of y.
     reached = [((1 << (e + 1)) - 1) << edits & band for e in range(edits + 1)]
     for i, char in enumerate(x):
-        match, before = places.get(char, 0) >> i & band, 0
+        if i + edits < len(y):
+            found, row = places.get(y[i + edits], (0, i))
+            places[y[i + edits]] = found >> (i - row) | 1 << 2 * edits, i
+        found, row = places.get(char, (0, i))
+        match, before = found >> (i - row), 0
         for e in range(edits + 1):
             now = reached[e] & match
             if e:
@@ -386,7 +411,7 @@ class LineDedup:
         return np.minimum(255, 8 * np.log2(1 + total)).astype(np.uint8)
 
     def buckets(self, docs: DataFrame, survey: DataFrame) -> DataFrame:
-        """Pairs (a, b) of each bucket's lines with its first, and the members (b null) of buckets of three or more."""
+        """Pairs (a, b) of each bucket's lines with its first; ``more``: whether the bucket may hold a third line."""
         edits, shortest = self.edits, self.shortest
         common = shipped(docs.sparkSession, {"common": self.commonness(survey)})
 
@@ -400,7 +425,7 @@ class LineDedup:
                 yield pd.DataFrame({"key": np.r_[found & ~1 | roles, rare & ~1], "line": np.array(ids, np.int64)[np.r_[places, long]]})
 
         def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            last_key, first, second, told = None, None, None, False
+            last_key, first = None, None
             for batch in batches:
                 key_, line = batch["key"].to_numpy(), batch["line"].to_numpy()
                 key_, role = key_ >> 1, (key_ & 1).astype(np.int8)
@@ -413,15 +438,18 @@ class LineDedup:
                 roles = np.r_[1 if first is None else 0, role[starts]]
                 head = heads[group]
                 other = (roles[group] == 0) & (line != head)
-                a, b, k = line[other], head[other], key_[other]
-                if len(a):
-                    yield pd.DataFrame({"key": k, "a": a, "b": b, "role": role[other]})
+                if other.any():
+                    rows = pd.DataFrame({"key": key_[other], "a": line[other], "b": head[other], "role": role[other], "group": group[other]})
+                    rows = rows.drop_duplicates(["group", "a"])
+                    n, group_ = np.bincount(rows["group"]), rows.pop("group").to_numpy()
+                    # The first and the last bucket may go on in other batches.
+                    yield rows.assign(more=(n[group_] > 1) | (group_ == 0) | (group_ == group[-1]))
                 if len(key_):
                     last_key = key_[-1]
                     first = heads[group[-1]] if roles[group[-1]] == 0 else None
 
         rows = docs.select("text").mapInPandas(keys, "key long, line long")  # the last bit of a key is the role
-        return rows.repartition(F.shiftright("key", 1)).sortWithinPartitions("key", "line").mapInPandas(meet, "key long, a long, b long, role byte")
+        return rows.repartition(F.shiftright("key", 1)).sortWithinPartitions("key").mapInPandas(meet, "key long, a long, b long, role byte, more boolean")
 
     def texts_of(self, docs: DataFrame, ids: DataFrame) -> DataFrame:
         """(line, value) of the lines in ``ids``; most others are passed over before the shuffle."""
@@ -469,7 +497,7 @@ class LineDedup:
         The bucket's first line has been held against all.
         """
         edits = self.edits
-        members = met.select("key", F.col("a").alias("line"), "role").distinct()
+        members = met.where("more").select("key", F.col("a").alias("line"), "role").distinct()
         named = members.join(labels.withColumnRenamed("id", "line"), "line", "left").withColumn("component", F.coalesce("component", "line"))
         open_ = named.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"), F.min("role").alias("role"))
         open_ = staged(open_.where("x <> y and role = 0").select("key", "n"), "open-buckets")

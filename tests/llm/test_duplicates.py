@@ -106,6 +106,13 @@ def test_lines_with_few_changed_words_share_a_rare_gram():
                 assert set(keys[places == 0]) & set(keys[places == 1])
 
 
+def test_lines_are_looked_up_by_few_grams():
+    draw = random.Random(11)
+    lines = [" ".join(str(draw.random()) for _ in range(100)) for _ in range(200)]
+    keys, _ = rare_grams(*Hashes(lines).words(), np.zeros(SLOTS, np.uint8), 2)
+    assert 6 * len(lines) <= len(keys) < 12 * len(lines)  # five words may differ; these touch up to 20 grams
+
+
 def test_sketches_keep_near_lines_and_rule_out_most_others():
     draw = random.Random(10)
     word = lambda: "".join(draw.choice("abcdefgh") for _ in range(draw.randint(1, 7)))
