@@ -191,11 +191,9 @@ def rare_grams(words: np.ndarray, member: np.ndarray, common: np.ndarray, edits:
     found, member = found[order], member[order]
     new = np.r_[True, (found[1:] != found[:-1]) | (member[1:] != member[:-1])][: len(found)]
     found, member, place = found[new], member[new], order[new]
-    starts = np.flatnonzero(np.r_[True, member[1:] != member[:-1]][: len(member)])
-    end = np.zeros(len(n), np.int64)
-    end[member[starts]] = starts + touched[member[starts]]
-    end = np.minimum(end, ends_apart(member, place, np.maximum(by_words, by_chars)))
-    first = np.arange(len(member)) <= end[member]
+    first = np.arange(len(member)) - np.searchsorted(member, member) <= touched[member]
+    found, member, place = found[first], member[first], place[first]
+    first = np.arange(len(member)) <= ends_apart(member, place, np.maximum(by_words, by_chars))[member]
     return found[first].view(np.int64), member[first]
 
 
@@ -434,7 +432,9 @@ class LineDedup:
                     fresh[0] = False
                 starts = np.flatnonzero(fresh)
                 group = np.cumsum(fresh)  # 0: the bucket that the last batch ended in
-                heads = np.r_[-1 if first is None else first, line[starts]]
+                # The smallest line of each bucket's own ones, so that lines meet the same one in all their buckets.
+                least = np.minimum.reduceat(np.where(role == 0, line, np.iinfo(np.int64).max), starts) if len(starts) else line[:0]
+                heads = np.r_[-1 if first is None else first, least]
                 roles = np.r_[1 if first is None else 0, role[starts]]
                 head = heads[group]
                 other = (roles[group] == 0) & (line != head)
