@@ -25,3 +25,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if moved.where("component <> old").isEmpty():
             return moved.select("id", "component")
         labels = moved.select("id", "component")
+
+
+def joined_components(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """The components (id, component) of ``labels`` after more ``edges`` (a, b), whose ids may be new.
+
+    Only the components that the edges touch are gone through again, each as a single node.
+    """
+    for end in ("a", "b"):
+        known = labels.select(F.col("id").alias(end), F.col("component").alias("label"))
+        edges = edges.join(known, end, "left").withColumn(end, F.coalesce("label", end)).drop("label")
+    joined = connected_components(edges)
+    kept = labels.join(joined.toDF("component", "lowest"), "component", "left").select("id", F.coalesce("lowest", "component").alias("component"))
+    return kept.union(joined.join(labels, "id", "left_anti"))

@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import shipped, staged
-from .components import connected_components
+from .components import connected_components, joined_components
 from .minhash import mixed
 
 BLOCK = 1024  # lines of a bucket that are compared at a time
@@ -45,6 +45,7 @@ SHARE = 20  # one word in so many may differ
 FEWEST = 10  # words of a line in which one may differ
 GRAM = 4
 SLOTS = 1 << 17  # counters by which grams are told to be rare or common; they only set an order
+SLOT_ROW = 1 << 12  # of them in a row
 PLACES = 1 << 24  # bits of the bitmap that tells lines whose texts are wanted
 AT_ONCE = 200_000  # characters whose keys a task makes at a time
 APART = 16  # grams of a line that are looked for at most so that no change touches two of them
@@ -218,14 +219,16 @@ class Fresh:
         self.shortest, self.seen = shortest, set()
 
     def lines(self, text: str | None) -> Iterator[tuple[str, int]]:
-        for line in text.split("\n") if text else ():
-            if len(line) >= self.shortest:
-                id_ = signed(xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass"), seed=42))
+        for line in text.encode("utf-8", "surrogatepass").split(b"\n") if text else ():
+            if len(line) >= self.shortest:  # no line has more characters than bytes
+                id_ = xxhash.xxh64_intdigest(line, 42)
                 if id_ not in self.seen:
                     if len(self.seen) > 500_000:
                         self.seen.clear()
                     self.seen.add(id_)
-                    yield line, id_
+                    line = line.decode("utf-8", "surrogatepass")
+                    if len(line) >= self.shortest:
+                        yield line, signed(id_)
 
     def chunks(self, batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[str], list[int]]]:
         """Lines and their hashes, about ``AT_ONCE`` characters at a time."""
@@ -385,7 +388,7 @@ class LineDedup:
         return lines.where((F.length("value") >= self.shortest) | F.col("value").rlike(r"\S")).withColumn("line", F.xxhash64("value"))
 
     def survey(self, docs: DataFrame) -> DataFrame:
-        """One look at all lines: their sketches, with slot -1, and how many (``n``) grams each slot has in each task."""
+        """One look at all lines: their sketches, with slot -1, and how many grams each slot has in each task, ``SLOT_ROW`` slots a row."""
         shortest = self.shortest
 
         def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -394,16 +397,17 @@ class LineDedup:
                 hashes = Hashes(lines)
                 words, member = hashes.words()
                 counts += np.bincount((grams(words, member)[0] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-                yield pd.DataFrame({"slot": -1, "n": 0, "line": ids} | hashes.sketches(words, member))
-            slots = np.flatnonzero(counts)
-            yield pd.DataFrame({"slot": slots, "n": counts[slots], "line": 0} | dict.fromkeys(SKETCH, 0))
+                yield pd.DataFrame({"slot": -1, "counts": None, "line": ids} | hashes.sketches(words, member))
+            if counts.any():
+                yield pd.DataFrame({"slot": np.arange(0, SLOTS, SLOT_ROW), "counts": list(counts.reshape(-1, SLOT_ROW)), "line": 0} | dict.fromkeys(SKETCH, 0))
 
-        found = docs.select("text").mapInPandas(look, "slot long, n long, line long, n_words int, n_chars int, words long, pairs long")
+        found = docs.select("text").mapInPandas(look, "slot long, counts array<long>, line long, n_words int, n_chars int, words long, pairs long")
         return staged(found, "line-survey")
 
     def commonness(self, survey: DataFrame) -> np.ndarray:
         """How common the grams of each slot are, from 0 to 255 in equal ratios."""
-        found = survey.where("slot >= 0").groupBy("slot").agg(F.sum("n")).toArrow()  # SLOTS rows at most
+        counts = survey.where("slot >= 0").select("slot", F.posexplode("counts").alias("place", "n"))
+        found = counts.groupBy((F.col("slot") + F.col("place")).alias("slot")).agg(F.sum("n")).toArrow()  # SLOTS rows
         total = np.zeros(SLOTS)
         total[found.column(0).to_numpy()] = found.column(1).to_numpy()
         return np.minimum(255, 8 * np.log2(1 + total)).astype(np.uint8)
@@ -466,8 +470,8 @@ class LineDedup:
         lines = docs.select("text").mapInPandas(look, "line long, value string").join(ids, "line", "left_semi")
         return staged(lines.dropDuplicates(["line"]), "line-texts")
 
-    def links(self, docs: DataFrame) -> DataFrame:
-        """Edges (a, b) between lines within reach that connect all lines of each class."""
+    def classes(self, docs: DataFrame) -> DataFrame:
+        """(id, component) of the lines that others are near: the smallest line of each one's class."""
         edits = self.edits
         survey = self.survey(docs)
         met = staged(self.buckets(docs, survey), "buckets")
@@ -489,7 +493,8 @@ class LineDedup:
         held = pairs.join(texts.select(F.col("line").alias("a"), F.col("value").alias("x")), "a")
         held = held.join(texts.select(F.col("line").alias("b"), F.col("value").alias("y")), "b")
         links = staged(held.where(alike("x", "y")).select("a", "b"), "line-links")
-        return links.union(self.links_apart(docs, self.lines_apart(met, sketches, connected_components(links))))
+        labels = connected_components(links)
+        return joined_components(labels, self.links_apart(docs, self.lines_apart(met, sketches, labels)))
 
     def lines_apart(self, met: DataFrame, sketches: DataFrame, labels: DataFrame) -> DataFrame:
         """The lines of each bucket that may be near others in it but share no class with them yet, in pairs (x, y) of blocks.
@@ -574,7 +579,7 @@ class LineDedup:
     def repeats(self, docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
         """(id, mark, position, line_class) of every line that isn't the first of its class; mark: a hash of the text."""
         docs = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-        labels = connected_components(self.links(docs)).withColumnRenamed("id", "line")
+        labels = self.classes(docs).withColumnRenamed("id", "line")
         lines = self.lines(docs).select("id", "mark", "position", "line").join(labels, "line", "left")
         lines = staged(lines.select("id", "mark", "position", F.coalesce("component", "line").alias("line_class")), "lines")
         first = lines.groupBy("line_class").agg(F.min(F.struct("id", "mark", "position")).alias("first"), F.count("*").alias("n"))

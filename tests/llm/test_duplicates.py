@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from ledgerline.llm.components import connected_components, joined_components
 from ledgerline.llm.decontaminate import Decontaminator, words_hit
 from ledgerline.llm.lines import SKETCH, SLOTS, Hashes, LineDedup, long_line, near, rare_grams, segment_keys, sketches_near, within_edits, word_edits
 from ledgerline.llm.minhash import MinHash
@@ -226,3 +227,18 @@ def test_hit_words_equal_a_plain_search(spark):
     got = {r.id: (r.n_words, r.n_hit, r["items"]) for r in search.hits(table).withColumn("n_hit", words_hit()).collect()}
     assert got == want
     assert {r.doc_id for r in search.clean(table).collect()} == {i for i, (_, hit, _) in want.items() if not hit}
+
+
+def test_more_edges_join_known_components(spark):
+    first, more = [(1, 2), (2, 3), (5, 6), (8, 9)], [(3, 6), (9, 10), (11, 12), (0, 12)]
+    edges = lambda pairs: spark.createDataFrame(pairs, "a long, b long")
+    got = joined_components(connected_components(edges(first)), edges(more)).collect()
+    assert sorted(map(tuple, got)) == sorted(components({x for pair in first + more for x in pair}, first + more).items())
+
+
+def test_survey_of_lines_has_few_rows_besides_them(spark):
+    docs = spark.createDataFrame([(" ".join(f"word{i}" for i in range(5000)),)], "text string")
+    survey = LineDedup().survey(docs)
+    assert survey.where("slot < 0").count() == 1
+    assert survey.count() < 100
+    assert np.count_nonzero(LineDedup().commonness(survey)) > 4000
