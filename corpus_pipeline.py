@@ -6,6 +6,9 @@ read again as the next one's ``docs``.  All but the last return the columns of `
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,17 +22,37 @@ from ledgerline.llm.queries import RANKS, good_labels
 from ledgerline.session import read_table
 
 
+BATCH_BYTES = 4 << 20
+
+
+def in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a stage, and what follows in its session, pass texts to Python about ``BATCH_BYTES`` at a time.
+
+    Thousands of long texts in one batch take memory in the executor and its Python workers, which keep it for later stages.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+        return stage(spark, docs, tables_dir)
+
+    return run_stage
+
+
+@in_small_batches
 def choose_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that resemble the labelled good ones; junk and toxic ones go."""
     return resample(docs, good_labels(spark, tables_dir)).where("kept").select(docs.columns)
 
 
+@in_small_batches
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Texts without lines that the corpus has already; ``n_chars`` follows the text."""
     cleaned = LineDedup().cleaned(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: that with the smallest id."""
     others = staged(MinHash().groups(docs).where("not kept").select("doc_id"), "near-duplicates")
@@ -41,6 +64,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return Decontaminator(read_table(spark, tables_dir, "benchmark")).clean(docs)
 
 
+@in_small_batches
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with their token ids; the text is the one that the ids decode to."""
     bpe = ByteBPE(spark, read_ranks(tokenizer_file(RANKS)))

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import staged
-from .components import connected_components
+from .components import connected_components, joined_components
 
 BLOCK = 512  # members of a bucket that are compared at a time
 
@@ -38,7 +38,7 @@ class Words(dict):
     """The hash of each word met before; holds a bounded number of them."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 600_000:
+        if len(self) >= 200_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -245,8 +245,8 @@ class MinHash:
         same = full.join(sets.withColumnRenamed("id", "b"), ["set_sum", "set_xor"]).where("id <> b")  # rows of one id may have several sets
         repeated = full.groupBy("id").agg(F.min("set_sum").alias("x"), F.max("set_sum").alias("y")).where("x <> y").select("id")
         links = self.confirmed(close, near).union(same.join(repeated, "id", "left_semi").select(F.col("id").alias("a"), "b"))
-        more = self.links_apart(met, firsts, near, connected_components(links))
-        labels = connected_components(links.union(more))
+        labels = connected_components(links)
+        labels = joined_components(labels, self.links_apart(met, firsts, near, labels))
         named = staged(sets.join(labels, "id", "left").select("set_sum", "set_xor", F.coalesce("component", "id").alias("component")), "components")
         out = signed.join(named, ["set_sum", "set_xor"], "left").withColumn("component_id", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")))
         return out.select(F.col("id").alias(id_column), "n_shingles", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))

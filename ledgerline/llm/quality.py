@@ -31,7 +31,7 @@ TOKEN = re.compile(r"\w+|[^\w\s]+")
 class Buckets(dict):
     """The bucket of each token met before; holds a bounded number of them."""
 
-    def __init__(self, buckets: int, most: int = 600_000):
+    def __init__(self, buckets: int, most: int = 200_000):
         self.buckets, self.most = buckets, most
 
     def __missing__(self, token: str) -> int:
